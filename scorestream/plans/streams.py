@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from scorestream.functions.grammar import valid_feed_row
 from scorestream.functions.render import render_event
@@ -23,9 +24,10 @@ from scorestream.functions.timefn import event_time_of, window_start_of
 from scorestream.operators import ingest
 from scorestream.session import prepare_session, scratch_dir
 from scorestream.sources.lines import lines_with_arrival_hour
-from scorestream.sources.replay import StagedArrivals, replay_stream, stage_arrivals
+from scorestream.sources.replay import StagedArrivals, replay_stream, stage_arrivals, state_partitions
 from scorestream.sources.tables import SCORE_FEED, read_table
 from scorestream.streaming import runner, windows
+from scorestream.streaming.pane_log import assemble_panes, pane_close_stream, pane_update_stream
 from scorestream.streaming.panes import window_panes
 from scorestream.streaming.watermark import BatchWatermark
 
@@ -37,6 +39,23 @@ LATENESS_MS = 7_200_000
 SPAN_START_MS = 1717372800000
 
 
+# --- shared runs -----------------------------------------------------------------
+
+# Several reports read one job's output (the five pane views read one pane log,
+# the two lateness reports one side output).  A finished run is recorded here,
+# per session, job and input folder, and later reports read its stored output.
+_FINISHED_RUNS: dict[tuple[str, str, str], object] = {}
+
+
+def _shared_run(spark: SparkSession, job: str, folder: str, start):
+    key = (spark.sparkContext.applicationId, job, folder.rstrip("/"))
+    run = _FINISHED_RUNS.get(key)
+    if run is None:
+        run = start()
+        _FINISHED_RUNS[key] = run
+    return run
+
+
 # --- staging -------------------------------------------------------------------
 
 
@@ -72,15 +91,15 @@ def replayed_lateness_bounded_totals(arrivals: DataFrame, name: str) -> DataFram
     spark = arrivals.sparkSession
     run = scratch_dir(spark, name)
     staged = _stage(arrivals, "batch_no", run)
-    stream = windows.lateness_bounded_totals(replay_stream(spark, staged), "team_id", "score", HOUR_MS, LATENESS_MS)
-    runner.drain(stream, f"{run}/checkpoint", "update", runner.batch_folder_writer(f"{run}/updates"))
+    valid = replay_stream(spark, staged).where(valid_feed_row())
+    stream = windows.lateness_bounded_totals(valid, "team_id", "score", HOUR_MS, LATENESS_MS)
+    runner.drain(stream, f"{run}/checkpoint", "update", runner.batch_folder_writer(f"{run}/updates"), partitions=state_partitions(spark, staged))
     return _final_updates(spark, f"{run}/updates", ["team_id", "window_start_ms"])
 
 
 def lateness_bounded_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed hourly team totals admitting rows up to 120 minutes late."""
-    valid = read_table(spark, folder, SCORE_FEED).where(valid_feed_row())
-    return replayed_lateness_bounded_totals(valid, "lateness_bounded_totals")
+    return replayed_lateness_bounded_totals(read_table(spark, folder, SCORE_FEED), "lateness_bounded_totals")
 
 
 def final_window_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +107,7 @@ def final_window_totals(spark: SparkSession, folder: str) -> DataFrame:
     run = scratch_dir(spark, "final_window_totals")
     staged = stage_feed(spark, folder, run)
     stream = windows.final_window_totals(_valid_feed_stream(spark, staged), "team_id", "score", HOUR_MS)
-    runner.drain(stream, f"{run}/checkpoint", "append", path=f"{run}/windows")
+    runner.drain(stream, f"{run}/checkpoint", "append", path=f"{run}/windows", partitions=state_partitions(spark, staged))
     return spark.read.parquet(f"{run}/windows")
 
 
@@ -97,21 +116,25 @@ def running_totals(spark: SparkSession, folder: str) -> DataFrame:
     run = scratch_dir(spark, "running_totals")
     staged = stage_feed(spark, folder, run)
     stream = windows.running_totals(_valid_feed_stream(spark, staged), "user_id", "score")
-    runner.drain(stream, f"{run}/checkpoint", "update", runner.batch_folder_writer(f"{run}/updates"))
+    runner.drain(stream, f"{run}/checkpoint", "update", runner.batch_folder_writer(f"{run}/updates"), partitions=state_partitions(spark, staged))
     return _final_updates(spark, f"{run}/updates", ["user_id"])
 
 
 # --- feed: per-batch sinks that track event time themselves --------------------------
 
 
-def _tracked_sink(spark: SparkSession, run: str, handle):
-    """foreachBatch wrapper giving ``handle`` the batch's M before and after."""
+def _tracked_sink(spark: SparkSession, run: str, handle, valid=None):
+    """foreachBatch wrapper giving ``handle`` the batch's M before and after.
+
+    M counts only rows passing ``valid`` (valid feed rows by default).
+    """
     tracker = BatchWatermark(spark, f"{run}/event_time")
+    valid = valid_feed_row() if valid is None else valid
 
     def sink(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
-            batch_max = df.where(valid_feed_row()).agg(F.max("ts_ms")).first()[0]
+            batch_max = df.where(valid).agg(F.max("ts_ms")).first()[0]
             before, after = tracker.advance(batch_id, None if batch_max is None else int(batch_max))
             handle(df, batch_id, before, after)
         finally:
@@ -137,7 +160,7 @@ def watermark_progress(spark: SparkSession, folder: str) -> DataFrame:
         ).withColumn("max_ts_ms", F.lit(after).cast("bigint"))
         runner.batch_folder_writer(out)(stats, batch_id)
 
-    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", _tracked_sink(spark, run, handle))
+    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", _tracked_sink(spark, run, handle), partitions=state_partitions(spark, staged))
     return runner.read_batches(spark, out).select(
         F.col("batch_no").cast("int"), "rows", "valid_rows", "max_ts_ms", "behind_rows"
     )
@@ -145,6 +168,11 @@ def watermark_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 def _lateness_side_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Rows the 120-minute lateness bound drops, with the M that dropped them."""
+    run = _shared_run(spark, "lateness_side_output", folder, lambda: _run_lateness_side_output(spark, folder, name))
+    return runner.read_batches(spark, f"{run}/dropped").drop("batch_id")
+
+
+def _run_lateness_side_output(spark: SparkSession, folder: str, name: str) -> str:
     run = scratch_dir(spark, name)
     staged = stage_feed(spark, folder, run)
     out = f"{run}/dropped"
@@ -167,8 +195,8 @@ def _lateness_side_output(spark: SparkSession, folder: str, name: str) -> DataFr
         )
         runner.batch_folder_writer(out)(rows, batch_id)
 
-    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", _tracked_sink(spark, run, handle))
-    return runner.read_batches(spark, out).drop("batch_id")
+    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", _tracked_sink(spark, run, handle), partitions=state_partitions(spark, staged))
+    return run
 
 
 def dropped_late_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +242,7 @@ def ingest_score_feed(spark: SparkSession, folder: str) -> DataFrame:
         finally:
             df.unpersist()
 
-    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", sink)
+    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", sink, partitions=state_partitions(spark, staged))
     return runner.read_batches(spark, f"{run}/events").drop("batch_id")
 
 
@@ -235,18 +263,76 @@ def _pane_sink(staged: StagedArrivals, output: str):
 def replayed_window_panes(arrivals: DataFrame, name: str, mode: str = "accumulating") -> DataFrame:
     """Hourly team panes (120 minutes of lateness) over typed events with a ``batch_no``."""
     spark = arrivals.sparkSession
-    run = scratch_dir(spark, name)
-    staged = _stage(arrivals, "batch_no", run)
-    panes = window_panes(replay_stream(spark, staged), "team_id", "score", HOUR_MS, LATENESS_MS, mode)
-    runner.drain(panes, f"{run}/checkpoint", "append", _pane_sink(staged, f"{run}/panes"))
+    run, staged = run_pane_log(arrivals, name)
+    return read_pane_log(spark, run, staged, mode)
+
+
+def _read_panes(spark: SparkSession, run: str) -> DataFrame:
     return runner.read_batches(spark, f"{run}/panes").select(
         "team_id", "window_start_ms", "window_end_ms", "batch_no", "pane_index", "score", "timing"
     )
 
 
+def run_pane_log(
+    arrivals: DataFrame, name: str, prepare=None, batch_column: str = "batch_no"
+) -> tuple[str, StagedArrivals]:
+    """Replay ``arrivals`` through the three pane-log queries, side by side.
+
+    ``prepare`` turns the replayed rows into valid typed events (by default:
+    keep valid feed rows).
+    """
+    spark = arrivals.sparkSession
+    run = scratch_dir(spark, name)
+    staged = _stage(arrivals, batch_column, run)
+    source = replay_stream(spark, staged)
+    events = prepare(source) if prepare is not None else source.where(valid_feed_row())
+    parts = state_partitions(spark, staged)
+    runner.apply_settings(spark, runner.EXACT_EVENT_TIME)
+
+    def log_marks(df: DataFrame, batch_id: int, before, after) -> None:
+        mark = spark.createDataFrame([(batch_id, before)], "batch_id long, m_ms long")
+        runner.batch_folder_writer(f"{run}/event_time_log")(mark.drop("batch_id"), batch_id)
+
+    tracked = _tracked_sink(spark, run, log_marks, F.lit(True))
+    queries = [
+        runner.start(pane_update_stream(events, "team_id", "score", HOUR_MS, LATENESS_MS), f"{run}/ck_updates",
+                     "update", runner.batch_folder_writer(f"{run}/updates"), partitions=parts),
+        runner.start(pane_close_stream(events, "team_id", "score", HOUR_MS), f"{run}/ck_closes",
+                     "append", runner.batch_folder_writer(f"{run}/closes"), partitions=parts),
+        runner.start(events, f"{run}/ck_event_time", "append", tracked, partitions=parts),
+    ]
+    runner.await_all(queries)
+    return run, staged
+
+
+def read_pane_log(spark: SparkSession, run: str, staged: StagedArrivals, mode: str) -> DataFrame:
+    schema = "team_id int, window_start_ms bigint, window_end_ms bigint, score bigint, batch_id long"
+    return assemble_panes(
+        spark,
+        runner.read_batches(spark, f"{run}/updates", schema),
+        runner.read_batches(spark, f"{run}/closes", schema),
+        runner.read_batches(spark, f"{run}/event_time_log", "m_ms long, batch_id long"),
+        staged.batch_values,
+        "team_id",
+        "score",
+        mode,
+    )
+
+
+def _run_window_panes(arrivals: DataFrame, name: str, mode: str) -> str:
+    spark = arrivals.sparkSession
+    run = scratch_dir(spark, name)
+    staged = _stage(arrivals, "batch_no", run)
+    stream = replay_stream(spark, staged).where(valid_feed_row())
+    panes = window_panes(stream, "team_id", "score", HOUR_MS, LATENESS_MS, mode)
+    runner.drain(panes, f"{run}/checkpoint", "append", _pane_sink(staged, f"{run}/panes"), partitions=state_partitions(spark, staged))
+    return run
+
+
 def _feed_panes(spark: SparkSession, folder: str, name: str, mode: str) -> DataFrame:
-    valid = read_table(spark, folder, SCORE_FEED).where(valid_feed_row())
-    return replayed_window_panes(valid, name, mode)
+    feed = read_table(spark, folder, SCORE_FEED)
+    run, staged = _shared_run(spark, "feed_pane_log", folder, lambda: run_pane_log(feed, name))
+    return read_pane_log(spark, run, staged, mode)
 
 
 def accumulating_panes(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,7 +341,12 @@ def accumulating_panes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def discarding_panes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every pane of the hourly team stream, each the increment since the previous pane."""
+    """Every pane of the hourly team stream, each the increment since the previous pane.
+
+    Read from the same pane log as the accumulating view: a pane's increment is
+    its total minus the window's previous pane total (what ``window_panes`` in
+    ``discarding`` mode emits directly).
+    """
     return _feed_panes(spark, folder, "discarding_panes", "discarding")
 
 

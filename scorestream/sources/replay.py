@@ -30,6 +30,7 @@ class StagedArrivals:
     schema: StructType
     batch_column: str
     batch_values: tuple[int, ...]
+    largest_batch_bytes: int = 0
 
     @property
     def batches(self) -> int:
@@ -71,15 +72,35 @@ def stage_arrivals(df: DataFrame, batch_column: str, folder: str) -> StagedArriv
             batch_dirs.append((int(name[len(prefix):]), status.getPath()))
     batch_dirs.sort()
     base_ms = int(time.time() * 1000) - 1000 * (len(batch_dirs) + 1)
+    largest = 0
     for index, (_, path) in enumerate(batch_dirs):
         stamp = base_ms + 1000 * index
+        size = 0
         for status in fs.listStatus(path):
             name = status.getPath().getName()
             if status.isFile() and not name.startswith((".", "_")):
                 fs.setTimes(status.getPath(), stamp, -1)
+                size += status.getLen()
+        largest = max(largest, size)
     fields = [f for f in staged.schema.fields if f.name != batch_column]
     schema = StructType(fields + [staged.schema[batch_column]])
-    return StagedArrivals(folder, schema, batch_column, tuple(b for b, _ in batch_dirs))
+    return StagedArrivals(folder, schema, batch_column, tuple(b for b, _ in batch_dirs), largest)
+
+
+# Compressed Parquet bytes one state partition should take per micro-batch.
+TARGET_PARTITION_BYTES = 32 * 1024 * 1024
+
+
+def state_partitions(spark: SparkSession, staged: StagedArrivals) -> int:
+    """Shuffle/state partitions for a replay: enough for the largest batch.
+
+    A stream fixes its state partition count at its first start, so it is sized
+    from the data: one partition per ``TARGET_PARTITION_BYTES`` of the largest
+    arrival batch, at least 1 and at most the session's shuffle partitions.
+    """
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    wanted = -(-staged.largest_batch_bytes // TARGET_PARTITION_BYTES)
+    return max(1, min(ceiling, wanted))
 
 
 def replay_stream(spark: SparkSession, staged: StagedArrivals) -> DataFrame:

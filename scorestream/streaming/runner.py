@@ -67,10 +67,13 @@ def drain(
     path: str | None = None,
     settings: dict[str, str] | None = None,
     timeout_s: float | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Run ``stream`` over all available input, then stop.
 
     Writes either through ``foreach_batch`` or as Parquet files at ``path``.
+    ``partitions`` sets the stream's shuffle and state partitions on its first
+    start (a checkpoint keeps the count it was created with).
     """
     spark = stream.sparkSession
     apply_settings(spark, EXACT_EVENT_TIME if settings is None else settings)
@@ -79,7 +82,13 @@ def drain(
         writer = writer.foreachBatch(foreach_batch)
     else:
         writer = writer.format("parquet").option("path", path)
-    query = writer.trigger(availableNow=True).start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
@@ -89,6 +98,45 @@ def drain(
     return query
 
 
+def start(
+    stream: DataFrame,
+    checkpoint: str,
+    output_mode: str = "append",
+    foreach_batch: Callable[[DataFrame, int], None] | None = None,
+    path: str | None = None,
+    partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a drain without waiting; pair with :func:`await_all`."""
+    spark = stream.sparkSession
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    if foreach_batch is not None:
+        writer = writer.foreachBatch(foreach_batch)
+    else:
+        writer = writer.format("parquet").option("path", path)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
+    """Wait for drains started together; stop all and raise if one fails."""
+    try:
+        for query in queries:
+            query.awaitTermination(timeout_s)
+            if query.exception() is not None:
+                raise query.exception()
+            if query.isActive:
+                raise TimeoutError(f"stream did not finish within {timeout_s} s")
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+
+
 def read_batches(spark: SparkSession, output: str, schema=None) -> DataFrame:
     """Everything written by :func:`batch_folder_writer`, with its ``batch_id``."""
     reader = spark.read
