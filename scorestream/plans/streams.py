@@ -319,6 +319,12 @@ def read_pane_log(spark: SparkSession, run: str, staged: StagedArrivals, mode: s
     )
 
 
+def replayed_processor_panes(arrivals: DataFrame, name: str, mode: str = "accumulating") -> DataFrame:
+    """The same panes from the stateful processor (``window_panes``) instead of the pane log."""
+    spark = arrivals.sparkSession
+    return _read_panes(spark, _run_window_panes(arrivals, name, mode))
+
+
 def _run_window_panes(arrivals: DataFrame, name: str, mode: str) -> str:
     spark = arrivals.sparkSession
     run = scratch_dir(spark, name)
