@@ -13,6 +13,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, IntegerType, ShortType
+
+# (order_by, carry) packed as order_by * 2**32 + (carry + 2**31) in a
+# decimal(38, 0): ordering the packed value orders by order_by, then carry.  A
+# 64-bit order_by times 2**32 stays below 10**38.  min() over a decimal runs in
+# a hash aggregate, where min() over a struct needs a sort aggregate.
+_SHIFT = 2**32
+_OFFSET = 2**31
 
 from scorestream.functions.timefn import window_start_of
 
@@ -40,6 +48,19 @@ def totals_with_attributes(
     The earliest row is the one with the smallest ``order_by``; among those, the
     smallest ``carry``.
     """
+    if isinstance(df.schema[carry].dataType, (IntegerType, ShortType, ByteType)):
+        packed = (
+            F.col(order_by).cast("decimal(38,0)") * F.lit(_SHIFT).cast("decimal(38,0)")
+            + (F.col(carry).cast("bigint") + F.lit(_OFFSET)).cast("decimal(38,0)")
+        )
+        agg = df.groupBy(key).agg(
+            F.sum(F.col(value).cast("bigint")).alias(value), F.min(packed).alias("_first")
+        )
+        order = F.floor(F.col("_first") / F.lit(_SHIFT)).cast("bigint")
+        carried = (
+            F.col("_first") - order.cast("decimal(38,0)") * F.lit(_SHIFT).cast("decimal(38,0)") - F.lit(_OFFSET)
+        ).cast(df.schema[carry].dataType)
+        return agg.select(key, carried.alias(carry), value, order.alias(order_by))
     first = F.min(F.struct(F.col(order_by).alias("o"), F.col(carry).alias("c")))
     return (
         df.groupBy(key)
