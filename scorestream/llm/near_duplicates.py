@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from scorestream.llm.common import connected_components, packed, staged, unpacke
 from scorestream.llm.shingles import mixed, weighted_shingles
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+FINE = 1024  # registers of the signatures that screen pairs in crowded buckets
 
 
 def signatures(shingles: list[tuple[np.ndarray, np.ndarray]], registers: int) -> np.ndarray:
@@ -115,12 +117,57 @@ def _similar(pairs: DataFrame, docs: DataFrame, size: int, threshold: float) ->
     return pairs.join(sets.withColumnRenamed("id", "a"), "a").join(other, "b").mapInArrow(compared, "a long, b long")
 
 
+def _fine_signatures(docs: DataFrame, size: int) -> DataFrame:
+    """``(id, planes)``: two bits of each of ``FINE`` registers, as two planes of bits."""
+
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 64):
+                part = batch.slice(at, 64)
+                held = mixed(signatures([weighted_shingles(t, size) for t in part["text"].to_pylist()], FINE))
+                planes = np.concatenate([np.packbits((held >> np.uint64(k) & np.uint64(1)).astype(bool), axis=1) for k in (0, 1)], axis=1)
+                yield pa.RecordBatch.from_pydict({"id": part["id"], "planes": pa.array([p.tobytes() for p in planes], pa.binary())})
+
+    return docs.mapInArrow(signed, "id long, planes binary")
+
+
+def _close_pairs(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Pairs of a block's texts in different groups whose fine signatures may reach ``threshold``.
+
+    A pair is left out only if its agreement is four standard errors too low, or if the
+    two share an earlier band, where they are met as well.
+    """
+    agree = threshold + (1 - threshold) / 4  # two bits agree by chance once in four times
+    least = FINE * agree - 4 * np.sqrt(FINE * agree * (1 - agree))
+    low, high = int(block["low"].iloc[0]), int(block["high"].iloc[0])
+    columns = block[block["slice"] == high].reset_index(drop=True)
+    rows = block[block["slice"] == low].reset_index(drop=True)
+    if low == high and len(rows):  # texts of the largest group need not meet each other
+        rows = rows[rows["part"] != rows["part"].mode()[0]].reset_index(drop=True)
+    if not len(rows) or not len(columns):
+        return pd.DataFrame({"a": [], "b": []})
+    a, b = (np.frombuffer(b"".join(side["planes"]), dtype=np.uint64).reshape(len(side), 2, -1) for side in (rows, columns))
+    part_a, part_b = rows["part"].to_numpy(), columns["part"].to_numpy()
+    bands_a, bands_b = np.stack(rows["bands"]), np.stack(columns["bands"])
+    here, found = block["band"].iloc[0], []
+    for at in range(0, len(a), 64):
+        some = a[at : at + 64, None]
+        differ = np.bitwise_count((some[:, :, 0] ^ b[None, :, 0]) | (some[:, :, 1] ^ b[None, :, 1])).sum(axis=2, dtype=np.int64)
+        x, y = np.nonzero((FINE - differ >= least) & (part_a[at : at + 64, None] != part_b))
+        first = (bands_a[at + x] == bands_b[y]).argmax(axis=1)
+        own = bands_a[at + x, first] == here
+        found.append(np.stack((rows["id"].to_numpy()[at + x[own]], columns["id"].to_numpy()[y[own]])))
+    pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
+    return pd.DataFrame({"a": pairs[0], "b": pairs[1]})
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
     bands: int = 20,
     rows: int = 5,
+    block_rows: int = 2000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -131,31 +178,41 @@ def near_duplicate_groups(
     but for case and punctuation are one text from the start.  A document without any
     word (or a null text) stands alone.  Ids must be distinct, non-null integers.
 
-    Within a band's bucket, every text is first compared with one of its texts, drawn
-    anew for each bucket; pairs that are still in different groups after that are then
-    compared one by one.  So a bucket of any size costs its size, plus the pairs that
-    share it without being alike, and no linked pair is passed over.
+    Within a band's bucket, every text is first compared with the bucket's most central
+    one: the text that shares most buckets with others, such as the source of many edited
+    copies.  Texts still in different groups after that meet in blocks of up to
+    ``block_rows``, where finer signatures rule out most pairs before their exact
+    comparison.  So a bucket of any size is done in bounded memory, and rows are only
+    made for pairs that are about as similar as asked for.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = staged(_sketches(texts, shingle_words, bands, rows), "near-sketches")
     alike = staged(sketches.where("content is not null").groupBy("content").agg(F.min("id").alias("first")), "near-texts")
     buckets = sketches.join(alike, F.col("id") == F.col("first"), "left_semi").select("id", F.explode("bands").alias("band"))
-    # The smallest id after a scramble by the band's own key is a random member.
-    heads = buckets.groupBy("band").agg(F.count("*").alias("n"), F.min(F.expr("id ^ band")).alias("head")).where("n > 1")
-    members = staged(buckets.join(staged(heads, "near-heads"), "band").selectExpr("id", "band", "head ^ band as head"), "near-buckets")
+    sizes = staged(buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "near-sizes")
+    members = staged(buckets.join(sizes, "band").select("id", "band", "n"), "near-buckets")
+    central = members.join(members.groupBy("id").agg(F.sum("n").alias("met")), "id")
+    heads = staged(central.groupBy("band").agg(F.max_by("id", "met").alias("head")), "near-heads")
     pair = [F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")]
-    tried = staged(members.where("id <> head").select(*pair).distinct(), "near-pairs")
+    tried = staged(members.join(heads, "band").where("id <> head").select(*pair).distinct(), "near-pairs")
     links = staged(_similar(tried, texts, shingle_words, threshold), "near-links")
     groups = connected_components(links)
 
     placed = staged(
-        members.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("part")), "near-placed"
+        members.join(groups, "id", "left").select("band", "id", "n", F.coalesce("component", "id").alias("part")), "near-placed"
     )
-    mixed_up = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    mixed_up = placed.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
     open_rows = staged(placed.join(staged(mixed_up.select("band"), "near-mixed"), "band"), "near-open")
-    left, right = open_rows.toDF("band", "a", "part_a"), open_rows.toDF("band", "b", "part_b")
-    rest = left.join(right, "band").where("a < b and part_a <> part_b").select("a", "b").distinct()
-    rest = staged(rest.join(tried, ["a", "b"], "left_anti"), "near-pairs")
+    open_ids = staged(open_rows.select("id").distinct(), "near-open-texts")
+    fine = _fine_signatures(texts.join(open_ids, "id", "left_semi"), shingle_words).join(sketches.select("id", "bands"), "id")
+    slices = F.ceil(F.col("n") / block_rows)
+    dealt = (
+        open_rows.join(staged(fine, "near-fine"), "id")
+        .select("band", "id", "part", "planes", "bands", F.pmod(F.xxhash64("id"), slices).alias("slice"), F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("other"))
+        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+    )
+    close = dealt.groupBy("band", "low", "high").applyInPandas(lambda block: _close_pairs(block, threshold), "a long, b long")
+    rest = staged(staged(close, "near-close").join(tried, ["a", "b"], "left_anti"), "near-pairs")
     more = staged(_similar(rest, texts, shingle_words, threshold), "near-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
