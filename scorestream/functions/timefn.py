@@ -29,7 +29,7 @@ def event_time_of(ts_ms: Column) -> Column:
 def window_start_of(ts_ms: Column, size_ms: int) -> Column:
     """Start of the tumbling window of ``size_ms`` holding ``ts_ms`` (floor division)."""
     size = F.lit(size_ms).cast("bigint")
-    return (F.floor(ts_ms / size) * size).cast("bigint")
+    return ts_ms - F.pmod(ts_ms, size)
 
 
 def epoch_millis_utc(ts: Column) -> Column:

@@ -54,9 +54,9 @@ def totals_with_attributes(
             + (F.col(carry).cast("bigint") + F.lit(_OFFSET)).cast("decimal(38,0)")
         )
         agg = df.groupBy(key).agg(
-            F.sum(F.col(value).cast("bigint")).alias(value), F.min(packed).alias("_first")
+            F.sum(F.col(value).cast("bigint")).alias(value), F.min(packed).alias("_first"), F.min(order_by).alias("_order")
         )
-        order = F.floor(F.col("_first") / F.lit(_SHIFT)).cast("bigint")
+        order = F.col("_order")
         carried = (
             F.col("_first") - order.cast("decimal(38,0)") * F.lit(_SHIFT).cast("decimal(38,0)") - F.lit(_OFFSET)
         ).cast(df.schema[carry].dataType)

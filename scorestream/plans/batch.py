@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorestream.functions.grammar import is_valid_line, valid_feed_row
 from scorestream.functions.render import render_event
-from scorestream.functions.timefn import event_time_of
+from scorestream.functions.timefn import event_time_of, window_start_of
 from scorestream.operators import ingest, totals
 from scorestream.session import scratch_dir
 from scorestream.sources import lines as line_source
@@ -16,6 +16,7 @@ from scorestream.sources.tables import LOG_FILES, SCORE_FEED, read_table
 
 HOUR_MS = 3_600_000
 TWENTY_SECONDS_MS = 20_000
+DAY_MS = 86_400_000
 
 
 def _valid_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +140,7 @@ def run_ingest_score_lines(lines: DataFrame, output: str) -> tuple[DataFrame, Da
     spark = lines.sparkSession
     events, invalid = ingest.split_lines(lines)
     typed = events.withColumn("event_time", event_time_of(F.col("ts_ms"))).withColumn(
-        "event_date", F.to_date(F.col("event_time"))
+        "event_date", F.date_from_unix_date((window_start_of(F.col("ts_ms"), DAY_MS) / DAY_MS).cast("int"))
     )
     write_table(typed, f"{output}/events", partition_by=["event_date"])
     write_table(invalid.select("line_id", "file_name", "line_no", "value"), f"{output}/quarantine")

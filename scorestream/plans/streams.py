@@ -1,9 +1,10 @@
 """Streaming jobs, run as drains over replayed recordings of the stored tables.
 
-Each job stages its input once (one file per arrival batch), drains the stream
+Each job stages its input once, drains the stream
 through the operator with a checkpoint under the session's checkpoint root,
 and returns the job's final output read back from its sink.  The same operator
-functions run unchanged on live sources.
+functions run unchanged on live sources.  A job given the folder of an earlier
+``run`` that was stopped goes on where that one ended.
 
 Arrival batches:
 
@@ -39,23 +40,6 @@ LATENESS_MS = 7_200_000
 SPAN_START_MS = 1717372800000
 
 
-# --- shared runs -----------------------------------------------------------------
-
-# Several reports read one job's output (the five pane views read one pane log,
-# the two lateness reports one side output).  A finished run is recorded here,
-# per session, job and input folder, and later reports read its stored output.
-_FINISHED_RUNS: dict[tuple[str, str, str], object] = {}
-
-
-def _shared_run(spark: SparkSession, job: str, folder: str, start):
-    key = (spark.sparkContext.applicationId, job, folder.rstrip("/"))
-    run = _FINISHED_RUNS.get(key)
-    if run is None:
-        run = start()
-        _FINISHED_RUNS[key] = run
-    return run
-
-
 # --- staging -------------------------------------------------------------------
 
 
@@ -93,7 +77,7 @@ def replayed_lateness_bounded_totals(arrivals: DataFrame, name: str) -> DataFram
     staged = _stage(arrivals, "batch_no", run)
     valid = replay_stream(spark, staged).where(valid_feed_row())
     stream = windows.lateness_bounded_totals(valid, "team_id", "score", HOUR_MS, LATENESS_MS)
-    runner.drain(stream, f"{run}/checkpoint", "update", runner.batch_folder_writer(f"{run}/updates"), partitions=state_partitions(spark, staged))
+    runner.drain(stream, f"{run}/checkpoint", "update", runner.batch_folder_writer(f"{run}/updates"), partitions=state_partitions(spark))
     return _final_updates(spark, f"{run}/updates", ["team_id", "window_start_ms"])
 
 
@@ -102,21 +86,21 @@ def lateness_bounded_totals(spark: SparkSession, folder: str) -> DataFrame:
     return replayed_lateness_bounded_totals(read_table(spark, folder, SCORE_FEED), "lateness_bounded_totals")
 
 
-def final_window_totals(spark: SparkSession, folder: str) -> DataFrame:
+def final_window_totals(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streamed final hourly team totals, each window reported once after it closes."""
-    run = scratch_dir(spark, "final_window_totals")
+    run = run or scratch_dir(spark, "final_window_totals")
     staged = stage_feed(spark, folder, run)
     stream = windows.final_window_totals(_valid_feed_stream(spark, staged), "team_id", "score", HOUR_MS)
-    runner.drain(stream, f"{run}/checkpoint", "append", path=f"{run}/windows", partitions=state_partitions(spark, staged))
+    runner.drain(stream, f"{run}/checkpoint", "append", path=f"{run}/windows", partitions=state_partitions(spark))
     return spark.read.parquet(f"{run}/windows")
 
 
-def running_totals(spark: SparkSession, folder: str) -> DataFrame:
+def running_totals(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streamed all-time user totals, updated for the users each batch touches."""
-    run = scratch_dir(spark, "running_totals")
+    run = run or scratch_dir(spark, "running_totals")
     staged = stage_feed(spark, folder, run)
     stream = windows.running_totals(_valid_feed_stream(spark, staged), "user_id", "score")
-    runner.drain(stream, f"{run}/checkpoint", "update", runner.batch_folder_writer(f"{run}/updates"), partitions=state_partitions(spark, staged))
+    runner.drain(stream, f"{run}/checkpoint", "update", runner.batch_folder_writer(f"{run}/updates"), partitions=state_partitions(spark))
     return _final_updates(spark, f"{run}/updates", ["user_id"])
 
 
@@ -143,9 +127,9 @@ def _tracked_sink(spark: SparkSession, run: str, handle, valid=None):
     return sink
 
 
-def watermark_progress(spark: SparkSession, folder: str) -> DataFrame:
+def watermark_progress(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Per arrival batch: rows, valid rows, event time so far and rows behind it."""
-    run = scratch_dir(spark, "watermark_progress")
+    run = run or scratch_dir(spark, "watermark_progress")
     staged = stage_feed(spark, folder, run)
     out = f"{run}/progress"
 
@@ -160,7 +144,7 @@ def watermark_progress(spark: SparkSession, folder: str) -> DataFrame:
         ).withColumn("max_ts_ms", F.lit(after).cast("bigint"))
         runner.batch_folder_writer(out)(stats, batch_id)
 
-    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", _tracked_sink(spark, run, handle), partitions=state_partitions(spark, staged))
+    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", _tracked_sink(spark, run, handle), partitions=state_partitions(spark))
     return runner.read_batches(spark, out).select(
         F.col("batch_no").cast("int"), "rows", "valid_rows", "max_ts_ms", "behind_rows"
     )
@@ -168,7 +152,7 @@ def watermark_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 def _lateness_side_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Rows the 120-minute lateness bound drops, with the M that dropped them."""
-    run = _shared_run(spark, "lateness_side_output", folder, lambda: _run_lateness_side_output(spark, folder, name))
+    run = _run_lateness_side_output(spark, folder, name)
     return runner.read_batches(spark, f"{run}/dropped").drop("batch_id")
 
 
@@ -195,7 +179,7 @@ def _run_lateness_side_output(spark: SparkSession, folder: str, name: str) -> st
         )
         runner.batch_folder_writer(out)(rows, batch_id)
 
-    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", _tracked_sink(spark, run, handle), partitions=state_partitions(spark, staged))
+    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", _tracked_sink(spark, run, handle), partitions=state_partitions(spark))
     return run
 
 
@@ -219,9 +203,9 @@ def late_drop_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ingest_score_feed(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_score_feed(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Append valid feed rows per batch to an events table; quarantine the rest."""
-    run = scratch_dir(spark, "ingest_score_feed")
+    run = run or scratch_dir(spark, "ingest_score_feed")
     staged = stage_feed(spark, folder, run)
 
     def sink(df: DataFrame, batch_id: int) -> None:
@@ -242,7 +226,7 @@ def ingest_score_feed(spark: SparkSession, folder: str) -> DataFrame:
         finally:
             df.unpersist()
 
-    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", sink, partitions=state_partitions(spark, staged))
+    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", sink, partitions=state_partitions(spark))
     return runner.read_batches(spark, f"{run}/events").drop("batch_id")
 
 
@@ -274,7 +258,7 @@ def _read_panes(spark: SparkSession, run: str) -> DataFrame:
 
 
 def run_pane_log(
-    arrivals: DataFrame, name: str, prepare=None, batch_column: str = "batch_no"
+    arrivals: DataFrame, name: str, prepare=None, batch_column: str = "batch_no", run: str | None = None
 ) -> tuple[str, StagedArrivals]:
     """Replay ``arrivals`` through the three pane-log queries, side by side.
 
@@ -282,12 +266,11 @@ def run_pane_log(
     keep valid feed rows).
     """
     spark = arrivals.sparkSession
-    run = scratch_dir(spark, name)
+    run = run or scratch_dir(spark, name)
     staged = _stage(arrivals, batch_column, run)
     source = replay_stream(spark, staged)
     events = prepare(source) if prepare is not None else source.where(valid_feed_row())
-    parts = state_partitions(spark, staged)
-    runner.apply_settings(spark, runner.EXACT_EVENT_TIME)
+    parts = state_partitions(spark)
 
     def log_marks(df: DataFrame, batch_id: int, before, after) -> None:
         mark = spark.createDataFrame([(batch_id, before)], "batch_id long, m_ms long")
@@ -331,19 +314,18 @@ def _run_window_panes(arrivals: DataFrame, name: str, mode: str) -> str:
     staged = _stage(arrivals, "batch_no", run)
     stream = replay_stream(spark, staged).where(valid_feed_row())
     panes = window_panes(stream, "team_id", "score", HOUR_MS, LATENESS_MS, mode)
-    runner.drain(panes, f"{run}/checkpoint", "append", _pane_sink(staged, f"{run}/panes"), partitions=state_partitions(spark, staged))
+    runner.drain(panes, f"{run}/checkpoint", "append", _pane_sink(staged, f"{run}/panes"), settings=runner.PROCESSOR_STATE, partitions=state_partitions(spark))
     return run
 
 
-def _feed_panes(spark: SparkSession, folder: str, name: str, mode: str) -> DataFrame:
-    feed = read_table(spark, folder, SCORE_FEED)
-    run, staged = _shared_run(spark, "feed_pane_log", folder, lambda: run_pane_log(feed, name))
+def _feed_panes(spark: SparkSession, folder: str, name: str, mode: str, run: str | None = None) -> DataFrame:
+    run, staged = run_pane_log(read_table(spark, folder, SCORE_FEED), name, run=run)
     return read_pane_log(spark, run, staged, mode)
 
 
-def accumulating_panes(spark: SparkSession, folder: str) -> DataFrame:
+def accumulating_panes(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Every pane of the hourly team stream, each the window's total so far."""
-    return _feed_panes(spark, folder, "accumulating_panes", "accumulating")
+    return _feed_panes(spark, folder, "accumulating_panes", "accumulating", run)
 
 
 def discarding_panes(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,14 +32,14 @@ def merge_user_totals(stored: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
-def user_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def user_totals_upsert(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Per-user totals table, merged file by file as log files arrive.
 
     Each micro-batch (an hour of newly visible files) merges the per-user sums
     of files not yet recorded in the ledger of merged files, then records them,
     so a repeated file adds nothing.  Invalid lines go to quarantine.
     """
-    run = scratch_dir(spark, "user_totals_upsert")
+    run = run or scratch_dir(spark, "user_totals_upsert")
     staged = streams.stage_lines(spark, folder, run)
     table = f"{run}/user_totals"
     ledger = f"{run}/merged_files"
@@ -75,7 +75,7 @@ def user_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
         finally:
             df.unpersist()
 
-    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", merge, partitions=state_partitions(spark, staged))
+    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", merge, partitions=state_partitions(spark))
     last = versions.before(1 << 62)
     if last is None:
         return spark.createDataFrame([], USER_TOTALS_SCHEMA)
@@ -101,17 +101,17 @@ def window_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def periodic_totals(spark: SparkSession, folder: str) -> DataFrame:
+def periodic_totals(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Per-user all-time totals re-emitted every 10 minutes; the last emission per user."""
     from scorestream.functions.grammar import valid_feed_row
     from scorestream.streaming.periodic import periodic_totals as periodic
 
-    run = scratch_dir(spark, "periodic_totals")
+    run = run or scratch_dir(spark, "periodic_totals")
     staged = streams.stage_feed(spark, folder, run)
     emissions = periodic(replay_stream(spark, staged).where(valid_feed_row()), "user_id", "score")
     runner.drain(
         emissions, f"{run}/checkpoint", "update", runner.batch_folder_writer(f"{run}/emissions"),
-        partitions=state_partitions(spark, staged),
+        settings=runner.PROCESSOR_STATE, partitions=state_partitions(spark),
     )
     latest = runner.latest_per_key(runner.read_batches(spark, f"{run}/emissions"), ["user_id"])
     return latest.select("user_id", "score")

@@ -1,25 +1,28 @@
 """Replaying a recorded table as a stream, one micro-batch per arrival batch.
 
 Live jobs read score log folders or a message bus directly.  To backfill or
-re-run a stream from a recorded table, the table is staged once as files, one
-file per arrival batch, whose modification times ascend with the batch number.
-Spark's file source then hands them out one file per trigger, oldest first, so
+re-run a stream from a recorded table, the table is staged once as files, the same
+number for every arrival batch, whose modification times ascend with the batch number.
+Spark's file source then hands out one batch's files per trigger, oldest first, so
 every micro-batch is exactly one recorded arrival batch and Spark's event-time
 watermark inside micro-batch ``b`` is the highest event time of the batches
 before it.  The checkpoint records which files were read, so a stopped replay
-resumes at the next batch.
+resumes at the next batch; staging into a folder that is staged already changes nothing.
 
-Staging writes all batches in one job (hash-partitioned on the batch column) and
-then stamps the file times through the Hadoop FileSystem API.
+Two session settings size a replay.  Neither follows the data, because a stream keeps
+the counts it was started with:
+
+* ``spark.scorestream.replayShards`` (4): files, and so reading tasks, per arrival batch;
+* ``spark.scorestream.statePartitions`` (4): tasks that hold a stream's state.
 """
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 
 @dataclass(frozen=True)
@@ -30,7 +33,7 @@ class StagedArrivals:
     schema: StructType
     batch_column: str
     batch_values: tuple[int, ...]
-    largest_batch_bytes: int = 0
+    shards: int = 1
 
     @property
     def batches(self) -> int:
@@ -49,65 +52,62 @@ def _hadoop_fs(spark: SparkSession, folder: str):
     return jvm, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def stage_arrivals(df: DataFrame, batch_column: str, folder: str) -> StagedArrivals:
-    """Write ``df`` under ``folder`` as one Parquet file per value of ``batch_column``.
+def stage_arrivals(df: DataFrame, batch_column: str, folder: str, shards: int | None = None) -> StagedArrivals:
+    """Write ``df`` under ``folder`` as ``shards`` Parquet files per value of ``batch_column``.
 
-    The batch column must be an integer; rows with a null batch are not staged.
-    File modification times are set one second apart in ascending batch order.
+    The batch column must be an integer; rows with a null batch are not staged.  Every
+    file opens with a marker row, so that no file is missing.  Modification times are set
+    one second apart in ascending batch order.  A folder staged before is used as it is.
     """
     spark = df.sparkSession
-    staged = df.where(df[batch_column].isNotNull())
-    (
-        staged.repartition(batch_column)
-        .write.mode("errorifexists")
-        .partitionBy(batch_column)
-        .parquet(folder)
-    )
+    shards = shards or int(spark.conf.get("spark.scorestream.replayShards", "4"))
     jvm, fs, root = _hadoop_fs(spark, folder)
+    names = [f.name for f in df.schema.fields if f.name != batch_column]
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(root, "_SUCCESS")):
+        kept = df.where(df[batch_column].isNotNull())
+        marks = kept.select(batch_column).distinct().withColumn(SHARD, F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        dealt = kept.withColumns({SHARD: F.pmod(F.xxhash64(*names), F.lit(shards)).cast("int"), IS_ROW: F.lit(True)})
+        (
+            dealt.unionByName(marks.withColumn(IS_ROW, F.lit(False)), allowMissingColumns=True)
+            .repartition(batch_column, SHARD)
+            .write.partitionBy(batch_column, SHARD)
+            .parquet(folder)
+        )
     prefix = f"{batch_column}="
-    batch_dirs = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            batch_dirs.append((int(name[len(prefix):]), status.getPath()))
-    batch_dirs.sort()
-    base_ms = int(time.time() * 1000) - 1000 * (len(batch_dirs) + 1)
-    largest = 0
-    for index, (_, path) in enumerate(batch_dirs):
-        stamp = base_ms + 1000 * index
-        size = 0
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if status.isFile() and not name.startswith((".", "_")):
-                fs.setTimes(status.getPath(), stamp, -1)
-                size += status.getLen()
-        largest = max(largest, size)
-    fields = [f for f in staged.schema.fields if f.name != batch_column]
-    schema = StructType(fields + [staged.schema[batch_column]])
-    return StagedArrivals(folder, schema, batch_column, tuple(b for b, _ in batch_dirs), largest)
-
-
-# Compressed Parquet bytes one state partition should take per micro-batch.
-TARGET_PARTITION_BYTES = 32 * 1024 * 1024
-
-
-def state_partitions(spark: SparkSession, staged: StagedArrivals) -> int:
-    """Shuffle/state partitions for a replay: enough for the largest batch.
-
-    A stream fixes its state partition count at its first start, so it is sized
-    from the data: one partition per ``TARGET_PARTITION_BYTES`` of the largest
-    arrival batch, at least 1 and at most the session's shuffle partitions.
-    """
-    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    wanted = -(-staged.largest_batch_bytes // TARGET_PARTITION_BYTES)
-    return max(1, min(ceiling, wanted))
+    found = [s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith(prefix)]
+    batches = sorted((int(path.getName()[len(prefix):]), path) for path in found)
+    for index, (_, batch) in enumerate(batches):
+        stamp = FIRST_FILE_MS + 1000 * index
+        files = [s.getPath() for shard in fs.listStatus(batch) for s in fs.listStatus(shard.getPath())]
+        files = [path for path in files if not path.getName().startswith((".", "_"))]
+        for path in files:
+            fs.setTimes(path, stamp, -1)
+        if len(files) != shards or any(fs.getFileStatus(path).getModificationTime() != stamp for path in files):
+            raise RuntimeError(f"cannot replay in order: {batch} needs {shards} files whose times can be set")
+    schema = StructType([df.schema[name] for name in names] + [df.schema[batch_column]])
+    return StagedArrivals(folder, schema, batch_column, tuple(b for b, _ in batches), shards)
+
+
+SHARD, IS_ROW = "replay_shard", "replay_row"
+FIRST_FILE_MS = 1_000_000_000_000  # any fixed time: only the order of file times counts
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Tasks that hold a replayed stream's state, from ``spark.scorestream.statePartitions``."""
+    return int(spark.conf.get("spark.scorestream.statePartitions", "4"))
+
+
+def _rows(reader, staged: StagedArrivals) -> DataFrame:
+    extra = [StructField(IS_ROW, BooleanType()), StructField(SHARD, IntegerType())]
+    table = reader.schema(StructType([*staged.schema.fields, *extra])).option("basePath", staged.folder).parquet(staged.folder)
+    return table.where(IS_ROW).select(*[F.col(name) for name in staged.schema.names])
+
+
+def staged_rows(spark: SparkSession, staged: StagedArrivals) -> DataFrame:
+    """All staged rows as a plain table."""
+    return _rows(spark.read, staged)
 
 
 def replay_stream(spark: SparkSession, staged: StagedArrivals) -> DataFrame:
     """A streaming DataFrame that delivers one staged arrival batch per micro-batch."""
-    return (
-        spark.readStream.schema(staged.schema)
-        .option("maxFilesPerTrigger", 1)
-        .option("basePath", staged.folder)
-        .parquet(staged.folder)
-    )
+    return _rows(spark.readStream.option("maxFilesPerTrigger", staged.shards), staged)

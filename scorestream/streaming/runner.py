@@ -18,27 +18,36 @@ before a drain starts:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
+
+from scorestream.session import ROCKSDB_PROVIDER
 
 EXACT_EVENT_TIME = {
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
-LIVE_EVENT_TIME = {
-    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
-}
+
+#: Needed by stateful processors, whatever the session was built with.
+PROCESSOR_STATE = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}
 
 
-def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """``settings`` while the block runs; a stream started in it keeps them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def batch_folder_writer(output: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
@@ -59,67 +68,40 @@ def batch_folder_writer(output: str, fmt: str = "parquet") -> Callable[[DataFram
     return write
 
 
-def drain(
+def start(
     stream: DataFrame,
     checkpoint: str,
     output_mode: str = "append",
     foreach_batch: Callable[[DataFrame, int], None] | None = None,
     path: str | None = None,
     settings: dict[str, str] | None = None,
-    timeout_s: float | None = None,
     partitions: int | None = None,
 ) -> StreamingQuery:
-    """Run ``stream`` over all available input, then stop.
+    """Start a drain of all available input without waiting; pair with :func:`await_all`.
 
     Writes either through ``foreach_batch`` or as Parquet files at ``path``.
     ``partitions`` sets the stream's shuffle and state partitions on its first
-    start (a checkpoint keeps the count it was created with).
+    start (a checkpoint keeps the count it was created with).  ``settings`` come on top
+    of ``EXACT_EVENT_TIME``; the caller's session keeps its own.
     """
-    spark = stream.sparkSession
-    apply_settings(spark, EXACT_EVENT_TIME if settings is None else settings)
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if foreach_batch is not None:
         writer = writer.foreachBatch(foreach_batch)
     else:
         writer = writer.format("parquet").option("path", path)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    own = EXACT_EVENT_TIME | (settings or {})
     if partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    try:
-        query = writer.trigger(availableNow=True).start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"stream did not finish within {timeout_s} s")
-    if query.exception() is not None:
-        raise query.exception()
-    return query
+        own |= {"spark.sql.shuffle.partitions": str(partitions)}
+    with session_settings(stream.sparkSession, own):
+        return writer.trigger(availableNow=True).start()
 
 
-def start(
-    stream: DataFrame,
-    checkpoint: str,
-    output_mode: str = "append",
-    foreach_batch: Callable[[DataFrame, int], None] | None = None,
-    path: str | None = None,
-    partitions: int | None = None,
-) -> StreamingQuery:
-    """Start a drain without waiting; pair with :func:`await_all`."""
-    spark = stream.sparkSession
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    if foreach_batch is not None:
-        writer = writer.foreachBatch(foreach_batch)
-    else:
-        writer = writer.format("parquet").option("path", path)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    if partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    try:
-        return writer.trigger(availableNow=True).start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+def drain(stream: DataFrame, checkpoint: str, *args, timeout_s: float | None = None, **options) -> None:
+    """Run ``stream`` over all available input, then stop.  Takes what :func:`start` takes.
+
+    Run again with the same checkpoint and output, a stopped drain goes on where it ended.
+    """
+    await_all([start(stream, checkpoint, *args, **options)], timeout_s)
 
 
 def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
@@ -147,5 +129,6 @@ def read_batches(spark: SparkSession, output: str, schema=None) -> DataFrame:
 
 def latest_per_key(updates: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
     """The last update of each key: the final state of an update-mode stream."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
-    return updates.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    rest = [c for c in updates.columns if c not in keys]
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*rest), order).alias("_last"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_last.{c}").alias(c) for c in updates.columns])
