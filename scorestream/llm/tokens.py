@@ -8,48 +8,19 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-WORDS_KEPT = 400_000
-
 
 class TextEncoder:
-    """Encodes texts with a byte-level BPE vocabulary, each distinct word once.
-
-    The vocabulary's split rule always begins a new piece at a single space between
-    two other characters, so the ids of a text are those of its words in a row.  Ids of
-    words seen before are kept, up to ``WORDS_KEPT`` of them.  Texts with doubled spaces,
-    where the rule looks further, are encoded whole.
-    """
+    """Encodes texts with one vocabulary; names of special tokens in a text are plain text."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        ids = self._ids("".join(f" {w}" for w in new))
-        ends = [*np.flatnonzero(self.opens[ids]).tolist(), len(ids)]
-        self.known.update((w, ids[a:b].tobytes()) for w, a, b in zip(new, ends, ends[1:]))
 
     def encode(self, text: str | None) -> np.ndarray:
         """Little-endian unsigned 32-bit ids of ``text``; a null text has none."""
-        text = text or ""
-        if "  " in text or text.endswith(" "):
-            return self._ids(text)
-        first, *words = text.split(" ")
-        missing = set(words) - self.known.keys()
-        if missing:
-            self._learn(set(words) if len(self.known) > WORDS_KEPT else missing)
-        return np.frombuffer(self._ids(first).tobytes() + b"".join(map(self.known.__getitem__, words)), dtype="<u4")
+        found = self.tokenizer.encode_batch_fast([text or ""], add_special_tokens=False)  # keeps no offsets
+        return np.array(found[0].ids, dtype="<u4")
 
 
 @functools.lru_cache(maxsize=2)

@@ -128,7 +128,7 @@ def test_packed_pieces_cover_every_document(spark):
 
 @settings(deadline=None, max_examples=50)
 @given(st.text(alphabet=st.sampled_from("ab1 \n\t.,'é漢"), max_size=40))
-def test_encoding_by_word_equals_encoding_whole(text):
+def test_fast_encoding_equals_plain_encoding(text):
     encoder = text_encoder(VOCABULARY)
     assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
