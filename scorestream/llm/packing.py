@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorestream.llm.common import staged, with_position
-from scorestream.llm.tokens import text_encoder
+from scorestream.llm.tokens import slices, text_encoder
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -34,10 +34,10 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(vocabulary)
-        for batch in batches:
+        for part in slices(batches):
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                raw = encoder.encode(text).tobytes() + end_id.to_bytes(4, "little")
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
+                raw = ids.tobytes() + end_id.to_bytes(4, "little")
                 start, end = 0, (len(raw) // 4 - 1) % capacity + 1
                 for piece in range(-(-len(raw) // (4 * capacity))):
                     rows.append((doc_id, piece, start, end - start, zlib.crc32(raw[4 * start : 4 * end])))

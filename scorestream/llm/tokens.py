@@ -4,23 +4,75 @@ from __future__ import annotations
 
 import functools
 import os
+import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+BLOCK = 1 << 20  # characters encoded at a time
+WORDS_KEPT = 600_000
+# Blanks and the word after them.  Rarer kinds of blanks belong to what follows them as well.
+_RARE = r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_WORD = re.compile(rf"\s*\S+(?:(?<={_RARE})\s+\S*)*|\s+", re.ASCII)
+_CUT = re.compile(r"(?<=[A-Za-z0-9])[ \n]")
+
 
 class TextEncoder:
-    """Encodes texts with one vocabulary; names of special tokens in a text are plain text."""
+    """Encodes texts with a byte-level BPE vocabulary, each distinct word once.
+
+    The vocabulary's split rule always begins a new piece at the first blank after a word,
+    and looks no further than the next word, so the ids of a text are those of its words
+    in a row.  The ids of up to about ``WORDS_KEPT`` words are kept.  Names of special tokens in
+    a text are plain text.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.known) > WORDS_KEPT:
+            self.known.clear()
+        new = [w for w in words if w not in self.known]
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)  # keeps no offsets
+        self.known.update((w, np.array(f.ids, dtype="<u4").tobytes()) for w, f in zip(new, found))
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Little-endian unsigned 32-bit ids of each text; a null text has none."""
+        ids: list[list[bytes]] = [[] for _ in texts]
+        for block in _blocks(texts):
+            self._learn({word for _, words in block for word in words})
+            for at, words in block:
+                ids[at].append(b"".join(map(self.known.__getitem__, words)))
+        return [np.frombuffer(b"".join(parts), dtype="<u4") for parts in ids]
+
+
+def _blocks(texts: list[str | None]) -> Iterator[list[tuple[int, list[str]]]]:
+    """The words of all texts, each list with its text's place, about ``BLOCK`` characters at a time."""
+    block, held = [], 0
+    for at, text in enumerate(texts):
+        start = 0
+        while text and start < len(text):
+            cut = _CUT.search(text, start + BLOCK - held)
+            end = cut.start() if cut else len(text)
+            block.append((at, _WORD.findall(text, start, end)))
+            start, held = end, held + end - start
+            if held >= BLOCK:
+                yield block
+                block, held = [], 0
+    if block:
+        yield block
+
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """Little-endian unsigned 32-bit ids of ``text``; a null text has none."""
-        found = self.tokenizer.encode_batch_fast([text or ""], add_special_tokens=False)  # keeps no offsets
-        return np.array(found[0].ids, dtype="<u4")
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """``batches`` in parts of up to ``rows`` rows, enough for new words to be encoded together."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
 
 
 @functools.lru_cache(maxsize=2)

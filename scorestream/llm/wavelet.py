@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from scorestream.llm.common import staged
 from scorestream.llm.files import open_input, open_output
-from scorestream.llm.tokens import text_encoder
+from scorestream.llm.tokens import slices, text_encoder
 from scorestream.session import scratch_dir
 
 MAGIC = b"WAVELET1"
@@ -157,9 +157,9 @@ def write_token_shards(
             columns = {"task": [task], "shard": [shards], "path": [path], "n_tokens": [sum(lengths)]}
             return pa.RecordBatch.from_pydict(columns, schema=pa.schema([("task", pa.int64()), ("shard", pa.int64()), ("path", pa.string()), ("n_tokens", pa.int64())]))
 
-        for batch in batches:
-            for doc_id, text in zip(batch["id"].to_pylist(), batch["text"]):
-                ids = np.append(encoder.encode(text.as_py()), np.uint32(end_id))
+        for part in slices(batches):
+            for doc_id, ids in zip(part["id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
+                ids = np.append(ids, np.uint32(end_id))
                 names.append(doc_id), lengths.append(len(ids)), held.append(ids)
                 total += len(ids)
                 if total >= shard_tokens:

@@ -3,13 +3,14 @@
 import os
 import re
 import zlib
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from scorestream.llm import boilerplate, decontamination, embeddings, near_duplicates, packing, sharding, warc, wavelet
+from scorestream.llm import boilerplate, decontamination, embeddings, near_duplicates, packing, sharding, tokens, warc, wavelet
 from scorestream.llm.tokens import text_encoder
 from tests.conftest import rows
 
@@ -18,6 +19,10 @@ VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = [f"w{a}{b}" for a in "abcdefghijklmnopqrstuvwxyz" for b in "aeiou"]
 
 
+def plain_ids(text):
+    return text_encoder(VOCABULARY).tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def prose(seed, n=60):
     return " ".join(np.random.default_rng(seed).choice(WORDS, n))
 
@@ -117,7 +122,7 @@ def test_packed_pieces_cover_every_document(spark):
     texts = [None, "", prose(1), prose(2, 900), *[prose(s, 40) for s in range(30)]]
     got = packing.pack_documents(documents(spark, texts), VOCABULARY, 256).toPandas()
     for doc_id, pieces in got.sort_values("piece").groupby("doc_id"):
-        ids = np.append(text_encoder(VOCABULARY).encode(texts[doc_id]), np.uint32(0)).astype("<u4")
+        ids = np.array([*plain_ids(texts[doc_id]), 0], dtype="<u4")
         assert [zlib.crc32(ids[s : s + n].tobytes()) for s, n in zip(pieces.start, pieces.length)] == pieces.ids_crc32.tolist()
         assert pieces.length.sum() == len(ids) and len(pieces) == -(-len(ids) // 256)
     ordered = got.sort_values(["sequence_id", "offset"])
@@ -126,11 +131,11 @@ def test_packed_pieces_cover_every_document(spark):
     assert got.sequence_id.nunique() <= got.length.sum() / 256 + 2
 
 
-@settings(deadline=None, max_examples=50)
-@given(st.text(alphabet=st.sampled_from("ab1 \n\t.,'é漢"), max_size=40))
-def test_fast_encoding_equals_plain_encoding(text):
-    encoder = text_encoder(VOCABULARY)
-    assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.none() | st.text(alphabet=st.sampled_from("ab1  \n\t\r.,'é漢\x1c\x85\xa0 　"), max_size=40), max_size=4))
+def test_encoding_by_word_equals_encoding_whole(texts):
+    with patch.object(tokens, "BLOCK", 8), patch.object(tokens, "WORDS_KEPT", 20):
+        assert [ids.tolist() for ids in text_encoder(VOCABULARY).encode(texts)] == [plain_ids(t) for t in texts]
 
 
 # --- sharding ---
@@ -193,7 +198,7 @@ def test_token_shards_hold_all_documents_in_order(spark):
     shards = wavelet.write_token_shards(documents(spark, texts), VOCABULARY, shard_tokens=300)
     start = 0
     for row in wavelet.read_token_shards(shards).orderBy("doc_id").collect():
-        ids = np.append(text_encoder(VOCABULARY).encode(texts[row.doc_id]), np.uint32(2)).astype("<u4")
+        ids = np.array([*plain_ids(texts[row.doc_id]), 2], dtype="<u4")
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
 
