@@ -195,7 +195,9 @@ def near_duplicate_groups(
     heads = staged(central.groupBy("band").agg(F.max_by("id", "met").alias("head")), "near-heads")
     pair = [F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")]
     tried = staged(members.join(heads, "band").where("id <> head").select(*pair).distinct(), "near-pairs")
-    links = staged(_similar(tried, texts, shingle_words, threshold), "near-links")
+    met = staged(members.select("id").distinct(), "near-met")
+    met_texts = staged(texts.join(met, "id", "left_semi"), "near-met-texts")  # whole texts are only shuffled here
+    links = staged(_similar(tried, met_texts, shingle_words, threshold), "near-links")
     groups = connected_components(links)
 
     placed = staged(
@@ -204,7 +206,7 @@ def near_duplicate_groups(
     mixed_up = placed.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
     open_rows = staged(placed.join(staged(mixed_up.select("band"), "near-mixed"), "band"), "near-open")
     open_ids = staged(open_rows.select("id").distinct(), "near-open-texts")
-    fine = _fine_signatures(texts.join(open_ids, "id", "left_semi"), shingle_words).join(sketches.select("id", "bands"), "id")
+    fine = _fine_signatures(met_texts.join(open_ids, "id", "left_semi"), shingle_words).join(sketches.select("id", "bands"), "id")
     slices = F.ceil(F.col("n") / block_rows)
     dealt = (
         open_rows.join(staged(fine, "near-fine"), "id")
@@ -213,7 +215,7 @@ def near_duplicate_groups(
     )
     close = dealt.groupBy("band", "low", "high").applyInPandas(lambda block: _close_pairs(block, threshold), "a long, b long")
     rest = staged(staged(close, "near-close").join(tried, ["a", "b"], "left_anti"), "near-pairs")
-    more = staged(_similar(rest, texts, shingle_words, threshold), "near-links")
+    more = staged(_similar(rest, met_texts, shingle_words, threshold), "near-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
