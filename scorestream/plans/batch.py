@@ -154,10 +154,24 @@ def ingest_score_lines(spark: SparkSession, folder: str) -> DataFrame:
     return events.select("line_id", "user_id", "team_id", "score", "ts_ms", "event_time", "event_date")
 
 
+def run_hourly_team_scores_batch(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+    """Team totals per 20-second window over the valid lines; invalid lines go to ``output/quarantine``.
+
+    Both outputs replace an earlier run's.  Returns (totals, quarantine) as written.
+    """
+    spark = lines.sparkSession
+    events, invalid = ingest.split_lines(lines)
+    write_table(invalid.select("line_id", "file_name", "line_no", "value"), f"{output}/quarantine")
+    windows = totals.window_totals_with_first(events, "team_id", "score", TWENTY_SECONDS_MS, "user_id", "ts_ms")
+    write_table(windows, f"{output}/totals")
+    return spark.read.parquet(f"{output}/totals"), spark.read.parquet(f"{output}/quarantine")
+
+
 def hourly_team_scores_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Bounded team totals per 20-second window over all valid lines, none dropped."""
-    events = ingest.parse_events(line_source.scan_lines(spark, folder))
-    return totals.window_totals_with_first(events, "team_id", "score", TWENTY_SECONDS_MS, "user_id", "ts_ms")
+    out = scratch_dir(spark, "hourly_team_scores_batch")
+    result, _ = run_hourly_team_scores_batch(line_source.scan_lines(spark, folder), out)
+    return result
 
 
 # --- typed feed --------------------------------------------------------------
