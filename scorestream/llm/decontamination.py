@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, capitalised words and units of measure are replaced by
 typed placeholders, and windows of template words are joined by hash.  A question with
-other parameters then still matches.  What was replaced must map one to one between the
+other parameters then still matches.  Every text is also taken in lower case, where only
+numbers and units are replaced, so a copy in capitals matches too.  What was replaced must map one to one between the
 question and the document, so texts that only share a common frame are left alone.
 """
 
@@ -30,18 +31,20 @@ _FORM = f"""case
 
 
 def _windows(rows: DataFrame, size: int) -> DataFrame:
-    """``(id, words, at, window)``: the hash of each window of ``size`` template words, and its place.
+    """``(id, cased, words, at, window)``: the hash of each window of ``size`` template words, and its place.
 
-    ``words`` holds the whole text's words.  Arrays that later steps look into are bound
+    Each text is taken twice, as written (``cased``) and in lower case; hashes of the two
+    never meet.  ``words`` holds the whole text's words.  Arrays that later steps look into are bound
     as lambda variables, so that they are built once per text.
     """
     words = r"filter(split(text, '[^\\p{L}\\p{N}]+'), w -> w <> '')"
     hashed = ", ".join(f"forms[i + {k}]" for k in range(size))
     places = f"if(size(words) < {size}, array(), sequence(0, size(words) - {size}))"
-    windows = f"transform({places}, i -> xxhash64({hashed}))"
+    windows = f"transform({places}, i -> xxhash64(cased, {hashed}))"
     forms = f"transform(array(transform(words, (w, i) -> xxhash64({_FORM}))), forms -> {windows})[0]"
     both = F.expr(f"transform(array({words}), words -> struct(words, {forms} as windows))[0]")
-    return rows.select("id", both.alias("both")).select("id", F.col("both.words").alias("words"), F.posexplode("both.windows").alias("at", "window"))
+    forms_of = F.expr("inline(array(struct(true as cased, text), struct(false as cased, lower(upper(text)) as text)))")
+    return rows.select("id", forms_of).select("id", "cased", both.alias("both")).select("id", "cased", F.col("both.words").alias("words"), F.posexplode("both.windows").alias("at", "window"))
 
 
 def contaminated(
@@ -59,7 +62,7 @@ def contaminated(
 
     ``share`` is the part of the item's windows found in one place of the document with
     consistent values; it is ``min_share`` or more.  ``same_values`` tells a verbatim
-    occurrence from one with changed names, numbers or units.  Windows of ``window`` words
+    occurrence, in any case, from one with changed names, numbers or units.  Windows of ``window`` words
     with fewer than ``min_literals`` words besides placeholders are not used, so items
     shorter than a window, null texts and empty texts match nothing.  Repeated items are
     reported each.
@@ -68,10 +71,10 @@ def contaminated(
     literals = f"size(filter({taken}, w -> not {_NUMBER.format('w')} and lower(w) = w)) >= {min_literals}"
     items = staged(
         _windows(benchmark.select(F.col(item_id_col).alias("id"), F.col(item_text_col).alias("text")), window)
-        .where(literals).selectExpr("id as item_id", "window", "at as item_at", f"{taken} as item_words"),
+        .where(literals).selectExpr("id as item_id", "cased", "window", "at as item_at", f"{taken} as item_words"),
         "benchmark-windows",
     )
-    totals = items.groupBy("item_id").agg(F.count("*").alias("windows"))
+    totals = items.groupBy("item_id", "cased").agg(F.count("*").alias("windows"))
     known = items.select("window").distinct()
     known = F.broadcast(known) if items.count() <= BROADCAST_WINDOWS else known
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -82,13 +85,14 @@ def contaminated(
     # A changed word must stand for the same word everywhere in one occurrence, and the other way round.
     pairs = "filter(zip_with(item_words, doc_words, (a, b) -> struct(a as a, b as b)), p -> lower(p.a) <> p.a or lower(p.b) <> p.b or ascii(p.a) < 58 or p.a <> p.b)"
     places = (
-        hits.join(items, "window").groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+        hits.join(items, "window").groupBy("doc_id", "item_id", "cased", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(F.count("*").alias("found"), F.array_distinct(F.flatten(F.collect_set(F.expr(pairs)))).alias("pairs"))
         .where("size(pairs) = size(array_distinct(pairs.a)) and size(pairs) = size(array_distinct(pairs.b))")
         .withColumn("same", F.expr("forall(pairs, p -> p.a = p.b)"))
     )
-    best = places.groupBy("doc_id", "item_id").agg(F.max("found").alias("found"), F.max("same").alias("same_values"))
-    return best.join(totals, "item_id").select("doc_id", "item_id", (F.col("found") / F.col("windows")).alias("share"), "same_values").where(F.col("share") >= min_share)
+    shares = places.join(totals, ["item_id", "cased"]).withColumn("share", F.col("found") / F.col("windows")).where(F.col("share") >= min_share)
+    best = shares.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "same")).alias("best"))
+    return best.select("doc_id", "item_id", "best.share", F.col("best.same").alias("same_values"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:

@@ -104,6 +104,13 @@ def test_questions_with_changed_values_are_found(spark):
     assert sorted(r.doc_id for r in decontamination.without_benchmark(documents(spark, texts), bench, min_share=0.9).collect()) == [2, 3, 4, 5, 6]
 
 
+def test_questions_in_other_case_are_found(spark):
+    item = "Maria buys 12 apples for 30 cents each and sells them again. How much money does Maria make when she sells 12 apples?"
+    texts = [item.upper(), item.title(), item.upper().replace("12", "75"), prose(1).upper()]
+    found = decontamination.contaminated(documents(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.share, r.same_values) for r in found.orderBy("doc_id").collect()] == [(0, 1, True), (1, 1, True), (2, 1, False)]
+
+
 # --- packing ---
 
 
