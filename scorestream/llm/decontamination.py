@@ -1,7 +1,7 @@
 """Finds benchmark questions in documents, also where names and numbers were changed.
 
-Texts become templates: numbers, capitalised words and units of measure are replaced by
-typed placeholders, and windows of template words are joined by hash.  A question with
+Texts become templates: numbers, runs of capitalised words and units of measure are replaced
+by typed placeholders, and windows of template words are joined by hash.  A question with
 other parameters then still matches.  Every text is also taken in lower case, where only
 numbers and units are replaced, so a copy in capitals matches too.  What was replaced must map one to one between the
 question and the document, so texts that only share a common frame are left alone.
@@ -21,6 +21,11 @@ UNITS = (
 ).split()
 BROADCAST_WINDOWS = 1_000_000
 
+#: A number with its separators, a run of capitalised words, or a single word.
+_WORDS = (
+    r"[0-9][\p{L}\p{N}]*+(?:[.,:/\u0027\u00a0\u202f][0-9][\p{L}\p{N}]*+)*+"
+    r"|NAME(?:[ \u00a0\u0027\u2019-]NAME)*+|[\p{L}\p{N}]++"
+).replace("NAME", r"[\p{L}\p{N}&&[^\p{Lu}]]*+\p{Lu}[\p{L}\p{N}]*+")
 _NUMBER = "ascii({0}) between 48 and 57"
 #: A word's template form: # for a number, @ for a name, ~ for a unit, or the word itself.
 _FORM = f"""case
@@ -34,10 +39,11 @@ def _windows(rows: DataFrame, size: int) -> DataFrame:
     """``(id, cased, words, at, window)``: the hash of each window of ``size`` template words, and its place.
 
     Each text is taken twice, as written (``cased``) and in lower case; hashes of the two
-    never meet.  ``words`` holds the whole text's words.  Arrays that later steps look into are bound
-    as lambda variables, so that they are built once per text.
+    never meet.  ``words`` holds the whole text's words; a number or a name of several words
+    is one.  Arrays that later steps look into are bound as lambda variables, so that they
+    are built once per text.
     """
-    words = r"filter(split(text, '[^\\p{L}\\p{N}]+'), w -> w <> '')"
+    words = f"regexp_extract_all(text, r'{_WORDS}', 0)"
     hashed = ", ".join(f"forms[i + {k}]" for k in range(size))
     places = f"if(size(words) < {size}, array(), sequence(0, size(words) - {size}))"
     windows = f"transform({places}, i -> xxhash64(cased, {hashed}))"
@@ -47,6 +53,11 @@ def _windows(rows: DataFrame, size: int) -> DataFrame:
     return rows.select("id", forms_of).select("id", "cased", both.alias("both")).select("id", "cased", F.col("both.words").alias("words"), F.posexplode("both.windows").alias("at", "window"))
 
 
+def _covered(places: str, size: int) -> str:
+    """How many windows a text has that is as long as the words under the windows at ``places``."""
+    return f"size(array_distinct(flatten(transform({places}, i -> sequence(i, i + {size - 1}))))) - {size - 1}"
+
+
 def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -60,8 +71,9 @@ def contaminated(
 ) -> DataFrame:
     """``(doc_id, item_id, share, same_values)`` for each benchmark item found in a document.
 
-    ``share`` is the part of the item's windows found in one place of the document with
-    consistent values; it is ``min_share`` or more.  ``same_values`` tells a verbatim
+    ``share`` is the part of the item's windows found in one place of the document; it is
+    ``min_share`` or more.  Windows broken by a word added, left out or changed count as found
+    when those around them hold their other words.  ``same_values`` tells a verbatim
     occurrence, in any case, from one with changed names, numbers or units.  Windows of ``window`` words
     with fewer than ``min_literals`` words besides placeholders are not used, so items
     shorter than a window, null texts and empty texts match nothing.  Repeated items are
@@ -71,10 +83,10 @@ def contaminated(
     literals = f"size(filter({taken}, w -> not {_NUMBER.format('w')} and lower(w) = w)) >= {min_literals}"
     items = staged(
         _windows(benchmark.select(F.col(item_id_col).alias("id"), F.col(item_text_col).alias("text")), window)
-        .where(literals).selectExpr("id as item_id", "cased", "window", "at as item_at", f"{taken} as item_words"),
+        .where(literals).selectExpr("id as item_id", "cased", "window", "at as item_at", "size(words) as length", f"{taken} as item_words"),
         "benchmark-windows",
     )
-    totals = items.groupBy("item_id", "cased").agg(F.count("*").alias("windows"))
+    totals = items.groupBy("item_id", "cased").agg(F.expr(_covered("collect_set(item_at)", window)).alias("windows"))
     known = items.select("window").distinct()
     known = F.broadcast(known) if items.count() <= BROADCAST_WINDOWS else known
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -84,9 +96,11 @@ def contaminated(
     )
     # A changed word must stand for the same word everywhere in one occurrence, and the other way round.
     pairs = "filter(zip_with(item_words, doc_words, (a, b) -> struct(a as a, b as b)), p -> lower(p.a) <> p.a or lower(p.b) <> p.b or ascii(p.a) < 58 or p.a <> p.b)"
+    # Words added or left out move the rest of an occurrence.  Two windows moved apart by up to the item's length share a place.
+    near = F.expr("explode(transform(array(0, 1), k -> floor((at - item_at) / length) + k))").alias("place")
     places = (
-        hits.join(items, "window").groupBy("doc_id", "item_id", "cased", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.count("*").alias("found"), F.array_distinct(F.flatten(F.collect_set(F.expr(pairs)))).alias("pairs"))
+        hits.join(items, "window").select("*", near).groupBy("doc_id", "item_id", "cased", "place")
+        .agg(F.expr(_covered("collect_set(item_at)", window)).alias("found"), F.array_distinct(F.flatten(F.collect_set(F.expr(pairs)))).alias("pairs"))
         .where("size(pairs) = size(array_distinct(pairs.a)) and size(pairs) = size(array_distinct(pairs.b))")
         .withColumn("same", F.expr("forall(pairs, p -> p.a = p.b)"))
     )

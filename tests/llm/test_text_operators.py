@@ -111,6 +111,13 @@ def test_questions_in_other_case_are_found(spark):
     assert [(r.doc_id, r.share, r.same_values) for r in found.orderBy("doc_id").collect()] == [(0, 1, True), (1, 1, True), (2, 1, False)]
 
 
+def test_questions_with_words_added_or_left_out_are_found(spark):
+    item = "On the way to market Maria loads 1,200 boxes of ripe fruit on 3.5 carts and then asks how many boxes each of these carts must hold"
+    texts = [item.replace("ripe ", ""), item.replace("ripe", "very ripe"), item.replace("1,200", "900").replace("3.5", "4").replace("Maria", "Anna Maria")]
+    found = decontamination.contaminated(documents(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string"), min_share=0.9)
+    assert sorted(r.doc_id for r in found.collect()) == [0, 1, 2]
+
+
 # --- packing ---
 
 
