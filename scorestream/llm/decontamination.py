@@ -3,8 +3,9 @@
 Texts become templates: numbers, runs of capitalised words and units of measure are replaced
 by typed placeholders, and windows of template words are joined by hash.  A question with
 other parameters then still matches.  Every text is also taken in lower case, where only
-numbers and units are replaced, so a copy in capitals matches too.  What was replaced must map one to one between the
-question and the document, so texts that only share a common frame are left alone.
+numbers and units are replaced, so a copy in capitals matches too.  What was replaced must
+mostly map one to one between the question and the document, so texts that only share a
+common frame are left alone.
 """
 
 from __future__ import annotations
@@ -73,7 +74,9 @@ def contaminated(
 
     ``share`` is the part of the item's windows found in one place of the document; it is
     ``min_share`` or more.  Windows broken by a word added, left out or changed count as found
-    when those around them hold their other words.  ``same_values`` tells a verbatim
+    when those around them hold their other words.  Where values were changed in conflicting
+    ways, ``share`` is no more than the part of the changes without conflict, or the part of
+    the windows that stand word for word, if that is more.  ``same_values`` tells a verbatim
     occurrence, in any case, from one with changed names, numbers or units.  Windows of ``window`` words
     with fewer than ``min_literals`` words besides placeholders are not used, so items
     shorter than a window, null texts and empty texts match nothing.  Repeated items are
@@ -94,19 +97,25 @@ def contaminated(
         _windows(texts, window).join(known, "window", "left_semi").selectExpr("id as doc_id", "window", "at", f"{taken} as doc_words"),
         "benchmark-hits",
     )
-    # A changed word must stand for the same word everywhere in one occurrence, and the other way round.
     pairs = "filter(zip_with(item_words, doc_words, (a, b) -> struct(a as a, b as b)), p -> lower(p.a) <> p.a or lower(p.b) <> p.b or ascii(p.a) < 58 or p.a <> p.b)"
     # Words added or left out move the rest of an occurrence.  Two windows moved apart by up to the item's length share a place.
     near = F.expr("explode(transform(array(0, 1), k -> floor((at - item_at) / length) + k))").alias("place")
     places = (
         hits.join(items, "window").select("*", near).groupBy("doc_id", "item_id", "cased", "place")
-        .agg(F.expr(_covered("collect_set(item_at)", window)).alias("found"), F.array_distinct(F.flatten(F.collect_set(F.expr(pairs)))).alias("pairs"))
-        .where("size(pairs) = size(array_distinct(pairs.a)) and size(pairs) = size(array_distinct(pairs.b))")
+        .agg(
+            F.expr(_covered("collect_set(item_at)", window)).alias("found"),
+            F.expr(_covered("collect_set(if(item_words = doc_words, item_at, null))", window)).alias("verbatim"),
+            F.array_distinct(F.flatten(F.collect_set(F.expr(pairs)))).alias("pairs"),
+        )
         .withColumn("same", F.expr("forall(pairs, p -> p.a = p.b)"))
     )
-    shares = places.join(totals, ["item_id", "cased"]).withColumn("share", F.col("found") / F.col("windows")).where(F.col("share") >= min_share)
-    best = shares.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "same")).alias("best"))
-    return best.select("doc_id", "item_id", "best.share", F.col("best.same").alias("same_values"))
+    # 1 where each changed word stands for one word everywhere in the occurrence, and the other way round.
+    steady = "if(size(pairs) = 0, 1, least(size(array_distinct(pairs.a)), size(array_distinct(pairs.b))) / size(pairs))"
+    share = F.expr(f"greatest(verbatim / windows, least(found / windows, {steady}))")
+    shares = places.join(totals, ["item_id", "cased"]).withColumn("share", share).where(F.col("share") >= min_share)
+    # The place that holds most of the item tells whether values changed: lower-case windows pass over a changed name.
+    best = shares.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max(F.struct(F.col("found") / F.col("windows"), "same")).alias("fullest"))
+    return best.select("doc_id", "item_id", "share", F.col("fullest.same").alias("same_values"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:

@@ -118,6 +118,22 @@ def test_questions_with_words_added_or_left_out_are_found(spark):
     assert sorted(r.doc_id for r in found.collect()) == [0, 1, 2]
 
 
+def test_questions_with_values_made_equal_or_unequal_are_found(spark):
+    equal = "a farmer picks 5 apples in the morning and 5 pears at night, how much fruit is that"
+    unequal = "a train with 12 coaches and room for 30 people in each leaves, how many can ride"
+    named = "Maria paints a long fence with her brother and then rests while he goes on, so how much of the fence did Maria paint"
+    texts = [equal.replace("5 a", "7 a").replace("5 p", "3 p"), unequal.replace("12", "20").replace("30", "20"), named.replace("did Maria", "did Omar")]
+    bench = spark.createDataFrame(list(enumerate([equal, unequal, named])), "item_id long, text string")
+    found = decontamination.contaminated(documents(spark, texts), bench)
+    assert sorted((r.doc_id, r.item_id, r.same_values) for r in found.collect()) == [(0, 0, False), (1, 1, False), (2, 2, False)]
+
+
+def test_texts_that_share_only_a_frame_are_left_alone(spark):
+    item = "from 5 boxes take 5 of the nuts, from 5 bags take 5 of the nuts, how many are left"
+    text = "from 1 boxes take 2 of the nuts, from 3 bags take 4 of the nuts, how many are left"
+    assert decontamination.contaminated(documents(spark, [text]), spark.createDataFrame([(1, item)], "item_id long, text string")).collect() == []
+
+
 # --- packing ---
 
 
