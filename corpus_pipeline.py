@@ -23,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that ten or more sources share.
+    """Documents without lines that many sources share, or long passages that two share.
 
     A document made of such lines alone goes: each of them stands in an earlier document.
     """

@@ -13,10 +13,19 @@ from pyspark.sql import functions as F
 from scorestream.llm.common import packed, staged, unpacked
 
 
+#: A line's length in words; where words are not parted by blanks, six characters count as one.
+_LENGTH = r"greatest(size(split(trim(line), r'\s+')), length(trim(line)) div 6)"
+
+
 def _lines(rows: DataFrame) -> DataFrame:
-    """One row per non-blank line: ``id``, ``site`` and the hash ``line`` of its trimmed text."""
-    line = F.explode(F.split("text", "\n")).alias("line")
-    return rows.select("id", "site", line).where("trim(line) <> ''").select("id", "site", F.expr("xxhash64(trim(line))").alias("line"))
+    """One row per different non-blank line of a document: ``id``, ``site``, the hash ``line`` of its trimmed text, and its ``words``."""
+    line = F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")
+    return rows.select("id", "site", line).where("trim(line) <> ''").selectExpr("id", "site", "xxhash64(trim(line)) as line", f"{_LENGTH} as words")
+
+
+def _needed(min_sites: int) -> str:
+    """The sites a line must stand on: the longer it is, the less likely it repeats by chance."""
+    return f"least({min_sites}, case when words > 50 then 2 when words > 20 then 3 when words >= 5 then greatest(2, {min_sites} div 2) else {min_sites} end)"
 
 
 def widespread_lines(
@@ -27,7 +36,10 @@ def widespread_lines(
     text_col: str = "text",
     site_col: str = "source",
 ) -> DataFrame:
-    """``(line, keeper)``: hashes of the lines found on ``min_sites`` sites or more.
+    """``(line, keeper)``: hashes of the lines found on enough sites.
+
+    Lines of under 5 words must stand on ``min_sites`` sites, those of 5 to 20 words on half
+    as many, those of up to 50 words on 3 and longer passages on 2.
 
     ``keeper`` is the smallest id of a document that holds the line.  Lines are
     compared without surrounding blanks; blank lines never count.  Documents without
@@ -41,17 +53,18 @@ def widespread_lines(
     )
     lines = _lines(rows)
     spread = lines.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(12))).alias("sites"), F.min("id").alias("keeper")
-    )
-    likely = staged(spread.where(F.col("sites") >= min_sites * (1 - margin)), "line-spread")
-    sure = F.col("sites") > min_sites * (1 + margin)
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(12))).alias("sites"), F.min("id").alias("keeper"), F.max("words").alias("words")
+    ).withColumn("needed", F.expr(_needed(min_sites)))
+    likely = staged(spread.where(F.col("sites") >= F.col("needed") * (1 - margin)), "line-spread")
+    sure = F.col("sites") > F.col("needed") * (1 + margin)
     near = likely.where(~sure)
     exact = (
         lines.join(near.select("line"), "line", "left_semi")
         .groupBy("line", "site").agg(F.lit(1).alias("one"))
-        .groupBy("line").count().where(F.col("count") >= min_sites)
+        .groupBy("line").count()
     )
-    return likely.where(sure).select("line", "keeper").union(near.join(exact, "line", "left_semi").select("line", "keeper"))
+    counted = near.join(exact, "line").where(F.col("count") >= F.col("needed"))
+    return likely.where(sure).select("line", "keeper").union(counted.select("line", "keeper"))
 
 
 def without_boilerplate(

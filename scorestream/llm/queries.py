@@ -28,7 +28,7 @@ def toxicity_training_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def boilerplate_free_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without the lines that ten or more sources share."""
+    """Documents without the lines that many sources share, or long passages that two share."""
     documents = read_table(spark, folder, "documents")
     return boilerplate.without_boilerplate(documents).select("doc_id", "text", "lines_removed")
 

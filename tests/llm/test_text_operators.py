@@ -50,6 +50,13 @@ def test_sites_near_the_threshold_are_counted_exactly(spark):
     assert sorted(r.keeper for r in found.collect()) == [9, 19]
 
 
+def test_long_passages_need_fewer_sites(spark):
+    passage, notice, short = prose(1, 60), "Released under the terms of a free license.", "see below"
+    texts = [f"{notice}\n{short}\n{passage if i < 2 else i}" for i in range(5)]
+    got = boilerplate.without_boilerplate(documents(spark, texts, [f"s{i}" for i in range(5)])).orderBy("doc_id")
+    assert [r.text for r in got.collect()] == [texts[0], short, *[f"{short}\n{i}" for i in (2, 3, 4)]]
+
+
 # --- near-duplicates ---
 
 
