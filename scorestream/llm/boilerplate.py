@@ -28,6 +28,10 @@ def _needed(min_sites: int) -> str:
     return f"least({min_sites}, case when words > 50 then 2 when words > 20 then 3 when words >= 5 then greatest(2, {min_sites} div 2) else {min_sites} end)"
 
 
+#: A line of one word must stand in this part of all documents; each further word halves it.
+EVERYDAY_SHARE = 0.02
+
+
 def widespread_lines(
     docs: DataFrame,
     min_sites: int = 10,
@@ -40,6 +44,9 @@ def widespread_lines(
 
     Lines of under 5 words must stand on ``min_sites`` sites, those of 5 to 20 words on half
     as many, those of up to 50 words on 3 and longer passages on 2.
+    They must also stand in a part of all documents that falls with their length, from
+    ``EVERYDAY_SHARE`` for one word: short everyday sentences reach every site of a large
+    collection, but their part of the documents stays the same.
 
     ``keeper`` is the smallest id of a document that holds the line.  Lines are
     compared without surrounding blanks; blank lines never count.  Documents without
@@ -53,9 +60,10 @@ def widespread_lines(
     )
     lines = _lines(rows)
     spread = lines.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(12))).alias("sites"), F.min("id").alias("keeper"), F.max("words").alias("words")
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(12))).alias("sites"), F.min("id").alias("keeper"), F.max("words").alias("words"), F.count("*").alias("holders")
     ).withColumn("needed", F.expr(_needed(min_sites)))
-    likely = staged(spread.where(F.col("sites") >= F.col("needed") * (1 - margin)), "line-spread")
+    common = F.col("holders") >= F.lit(EVERYDAY_SHARE * docs.count()) / F.pow(F.lit(2.0), F.col("words") - 1)
+    likely = staged(spread.where(common & (F.col("sites") >= F.col("needed") * (1 - margin))), "line-spread")
     sure = F.col("sites") > F.col("needed") * (1 + margin)
     near = likely.where(~sure)
     exact = (

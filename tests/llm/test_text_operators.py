@@ -57,6 +57,12 @@ def test_long_passages_need_fewer_sites(spark):
     assert [r.text for r in got.collect()] == [texts[0], short, *[f"{short}\n{i}" for i in (2, 3, 4)]]
 
 
+def test_everyday_sentences_stay_however_many_documents_there_are(spark):
+    texts = [f"own {i}\nAnd.\nAll rights reserved." if i < 12 else f"own {i}" for i in range(1200)]
+    found = boilerplate.without_boilerplate(documents(spark, texts, [f"s{i % 20}" for i in range(1200)])).orderBy("doc_id").limit(12)
+    assert [r.text for r in found.collect()] == [texts[0], *[f"own {i}\nAnd." for i in range(1, 12)]]
+
+
 # --- near-duplicates ---
 
 
