@@ -5,27 +5,30 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 BLOCK = 1 << 20  # characters encoded at a time
-WORDS_KEPT = 600_000
-# Blanks and the word after them.  Rarer kinds of blanks belong to what follows them as well.
-_RARE = r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-_WORD = re.compile(rf"\s*\S+(?:(?<={_RARE})\s+\S*)*|\s+", re.ASCII)
+WORDS_KEPT = 400_000
+STRUNG = 64  # words encoded as one text
 _CUT = re.compile(r"(?<=[A-Za-z0-9])[ \n]")
+_LONG_GAP = re.compile(r"\s\s(?:\s|\Z)")
+_GAPS = ("  ", "\n\n", "\n ", " \n", *"\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000", *map(chr, range(0x2000, 0x200B)))
 
 
 class TextEncoder:
     """Encodes texts with a byte-level BPE vocabulary, each distinct word once.
 
-    The vocabulary's split rule always begins a new piece at the first blank after a word,
-    and looks no further than the next word, so the ids of a text are those of its words
-    in a row.  The ids of up to about ``WORDS_KEPT`` words are kept.  Names of special tokens in
-    a text are plain text.
+    The vocabulary's split rule begins a new piece at the blank after a word, and in a
+    gap of two blanks between them.  So the ids of a text are those of its words in a row,
+    each with the blank before it.  Parts with longer gaps are encoded as they are.  The ids
+    of the last ``WORDS_KEPT`` to twice as many words are kept.  Names of special tokens
+    in a text are plain text.
     """
 
     def __init__(self, path: str):
@@ -33,33 +36,62 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        names = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(names.values()) + 1, dtype=np.int64)
+        # A byte-level vocabulary writes every byte as one character.
+        self.sizes[list(names.values())] = list(map(len, names))
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)  # keeps no offsets
+        return [array("I", f.ids).tobytes() for f in found]
 
     def _learn(self, words: set[str]) -> None:
+        """Adds the ids of ``words``: each stands for a blank and itself, or for itself after a line feed."""
         if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)  # keeps no offsets
-        self.known.update((w, np.array(f.ids, dtype="<u4").tobytes()) for w, f in zip(new, found))
+            self.known, self.older = {}, self.known
+        new = list(filterfalse(self.known.__contains__, words))
+        if self.older:
+            self.known.update((w, self.older[w]) for w in new if w in self.older)
+            new = list(filterfalse(self.known.__contains__, new))
+        ends_blank = [w for w in new if w[-1:].isspace() or not w]
+        self.known.update(zip(ends_blank, self._encoded([w if w[:1] == "\n" else " " + w for w in ends_blank])))
+        # The others keep their ids when strung together, which is cheaper to encode.
+        strung = list(filterfalse(self.known.__contains__, new))
+        for at in range(0, len(strung), STRUNG * 256):
+            self._learn_strung(strung[at : at + STRUNG * 256])
+
+    def _learn_strung(self, words: list[str]) -> None:
+        texts = [" ".join(["", *words[at : at + STRUNG]]).replace(" \n", "\n") for at in range(0, len(words), STRUNG)]
+        ids = np.frombuffer(b"".join(self._encoded(texts)), dtype="<u4")
+        ends = np.cumsum([len(w.encode()) + (w[0] != "\n") for w in words])
+        cuts = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 4).tolist()
+        self.known.update(zip(words, map(ids.tobytes().__getitem__, map(slice, [0, *cuts], cuts))))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Little-endian unsigned 32-bit ids of each text; a null text has none."""
         ids: list[list[bytes]] = [[] for _ in texts]
         for block in _blocks(texts):
-            self._learn({word for _, words in block for word in words})
-            for at, words in block:
-                ids[at].append(b"".join(map(self.known.__getitem__, words)))
+            self._learn(set().union(*(words for _, _, words in block)))
+            for (at, _, words), first in zip(block, self._encoded([first for _, first, _ in block])):
+                ids[at] += [first, b"".join(map(self.known.__getitem__, words))]
         return [np.frombuffer(b"".join(parts), dtype="<u4") for parts in ids]
 
 
-def _blocks(texts: list[str | None]) -> Iterator[list[tuple[int, list[str]]]]:
-    """The words of all texts, each list with its text's place, about ``BLOCK`` characters at a time."""
+def _blocks(texts: list[str | None]) -> Iterator[list[tuple[int, str, list[str]]]]:
+    """All texts as (their place, how they begin, the words that follow), about ``BLOCK`` characters at a time."""
     block, held = [], 0
     for at, text in enumerate(texts):
         start = 0
         while text and start < len(text):
             cut = _CUT.search(text, start + BLOCK - held)
             end = cut.start() if cut else len(text)
-            block.append((at, _WORD.findall(text, start, end)))
+            part = text[start:end]
+            if any(map(part.__contains__, _GAPS)) and _LONG_GAP.search(part):
+                block.append((at, part, []))
+            else:
+                words = part.replace("\n", " \n").split(" ")
+                block.append((at, words.pop(0), words))
             start, held = end, held + end - start
             if held >= BLOCK:
                 yield block
