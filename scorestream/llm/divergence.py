@@ -20,28 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorestream.llm.common import staged
+from scorestream.llm.files import translated
 
 #: Letters are lowered, bytes of other scripts stay, and everything else in ASCII is blank.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 UNIT = 1_000_000_000
-_BLOCK = 1 << 22
 _HELD = 400_000  # counts held by a task before they are passed on
 
 
-def words_of(text: bytes) -> Iterator[list[bytes]]:
-    """The lower-cased words of a text, some megabytes of it at a time."""
-    start = 0
-    while start < len(text):
-        part = text[start : start + _BLOCK].translate(LETTERS)
-        end = start + _BLOCK
-        while end < len(text) and part[-1] != 32:  # a word goes on
-            more = text[end : end + 4096].translate(LETTERS)
-            blank = more.find(32) + 1 or len(more)
-            part, end = part + more[:blank], end + blank
-        yield part.split()
-        start = end
-
-
 def source_term_counts(docs: DataFrame) -> DataFrame:
     """``(lang, source, term, uses, documents)``: sums of one task, and a row without term for every group."""
 
@@ -62,8 +48,8 @@ def source_term_counts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"]):
                 found = Counter()
-                for words in words_of(text.as_py()):
-                    found.update(words)
+                for part in translated(text.as_py(), LETTERS):
+                    found.update(part.split())
                 group = uses.setdefault((lang, source), Counter())
                 before = len(group)
                 for term, n in found.items():

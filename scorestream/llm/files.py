@@ -1,7 +1,9 @@
-"""Opening files in the shared store from tasks, by path or URI."""
+"""Bytes in tasks: files in the shared store by path or URI, and long texts in blocks."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyarrow import fs
 
 
@@ -20,3 +22,17 @@ def open_input(path: str):
     """The file at ``path`` as a stream of bytes."""
     store, name = _located(path)
     return store.open_input_stream(name, compression=None)
+
+
+def translated(text: bytes, table: bytes, block: int = 1 << 22) -> Iterator[bytes]:
+    """``text`` translated by ``table``, in parts of about ``block`` bytes that end after a blank."""
+    start = 0
+    while start < len(text):
+        end = start + block
+        part = text[start:end].translate(table)
+        while end < len(text) and part[-1] != 32:  # a word goes on
+            more = text[end : end + 4096].translate(table)
+            blank = more.find(32) + 1 or len(more)
+            part, end = part + more[:blank], end + blank
+        yield part
+        start = end

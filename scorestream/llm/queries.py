@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorestream.llm import boilerplate, decontamination, embeddings, language, near_duplicates, packing, sharding, toxicity, warc, wavelet
+from scorestream.llm import boilerplate, collocations, decontamination, divergence, embeddings, harmonic, language, near_duplicates, packing, sharding, toxicity, warc, wavelet
 from scorestream.sources.tables import read_table
 
 
@@ -95,3 +95,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = toxicity.remainder(F.col("doc_id"), 4) == 2
     network = language.train_language_network(documents.where(~held_out))
     return language.languages(documents, network).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def harmonically_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token pieces that fill sequences of 2048 without padding; one row per piece."""
+    return harmonic.harmonic_packing(read_table(spark, folder, "documents"), vocabulary_path(), 2048)
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that each overuses."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))

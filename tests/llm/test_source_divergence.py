@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from scorestream.llm.divergence import source_divergence, words_of
+from scorestream.llm.divergence import LETTERS, source_divergence
+from scorestream.llm.files import translated
 
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 SCHEMA = "text string, lang string, source string, term string, total int"
@@ -59,7 +60,7 @@ def test_matches_a_plain_count(spark):
 
 def test_long_texts_are_read_in_blocks_that_end_between_words():
     text = ("Word " * 900_000 + "x" * 5_000_000 + " end").encode()
-    counts = Counter(w for words in words_of(text) for w in words)
+    counts = Counter(w for part in translated(text, LETTERS) for w in part.split())
     assert counts == {b"word": 900_000, b"x" * 5_000_000: 1, b"end": 1}
 
 
