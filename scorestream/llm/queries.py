@@ -20,11 +20,10 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def toxicity_training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with a toxicity label, without the third held out for measuring accuracy."""
-    labels = read_table(spark, folder, "labels").where("toxic is not null").select("doc_id", "toxic")
-    documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return documents.where(toxicity.remainder(F.col("doc_id"), 3) != 1).join(labels, "doc_id")
+def toxicity_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity labels, without the third held out for measuring accuracy."""
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
+    return labels.where(toxicity.remainder(F.col("doc_id"), 3) != 1)
 
 
 def boilerplate_free_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,8 +39,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity; ``held_out`` marks those whose labels were not learned."""
-    weights = toxicity.train_toxicity(toxicity_training_rows(spark, folder))
-    return toxicity.toxicity_scores(read_table(spark, folder, "documents"), weights).select(
+    documents = read_table(spark, folder, "documents")
+    weights = toxicity.train_toxicity(documents, toxicity_labels(spark, folder))
+    return toxicity.toxicity_scores(documents, weights).select(
         "doc_id",
         F.coalesce(toxicity.remainder(F.col("doc_id"), 3) == 1, F.lit(False)).alias("held_out"),
         "score",

@@ -80,10 +80,13 @@ def fitted_weights(texts: list[np.ndarray], toxic: np.ndarray, kept: int = 3000,
     return weights
 
 
-def train_toxicity(labelled: DataFrame, max_rows: int = 4000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> np.ndarray:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, max_rows: int = 4000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+) -> np.ndarray:
     """Fits the classifier on up to ``max_rows`` texts of each class, drawn by a hash of the id.
 
-    Rows without a label are not used; a null text counts as empty.
+    ``labels`` has an id and a label per row; rows without a label or document are not used,
+    and a null text counts as empty.  Only ids are shuffled to draw the sample.
     """
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,10 +101,13 @@ def train_toxicity(labelled: DataFrame, max_rows: int = 4000, id_col: str = "doc
             toxic += batch["toxic"].to_pylist()
         yield pa.RecordBatch.from_pydict({"weights": [fitted_weights(texts, np.array(toxic, dtype=bool)).astype(np.float32).tobytes()]})
 
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), (F.col(label_col) == 1).alias("toxic")).where("toxic is not null")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    marked = labels.select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("toxic")).where("toxic is not null")
+    candidates = marked.join(texts.select("id"), "id", "left_semi")
     order = F.xxhash64(F.lit(1), F.col("id"))
-    chosen = [rows.where(F.col("toxic") == kind).orderBy(order, "id").limit(max_rows) for kind in (True, False)]
-    sample = staged(chosen[0].union(chosen[1]), "toxicity-sample")
+    chosen = [candidates.where(F.col("toxic") == kind).orderBy(order, "id").limit(max_rows) for kind in (True, False)]
+    drawn = staged(chosen[0].union(chosen[1]), "toxicity-ids")  # at most 2 * max_rows ids
+    sample = texts.join(F.broadcast(drawn), "id")
     features = staged(sample.repartition(16, "id").mapInArrow(featured, "toxic boolean, features binary"), "toxicity-features")
     found = features.coalesce(1).mapInArrow(fitted, "weights binary").collect()
     return np.frombuffer(found[0].weights, dtype=np.float32) if found else fitted_weights([], np.empty(0, dtype=bool)).astype(np.float32)

@@ -19,7 +19,9 @@ def sentences(words, n, seed, extra=()):
 
 def test_toxicity_on_unseen_texts(spark):
     data = [(i, t, int(i >= 60)) for i, t in enumerate(sentences(PLAIN, 60, 1) + sentences(PLAIN, 60, 2, BAD))]
-    weights = toxicity.train_toxicity(spark.createDataFrame([*data, (500, None, None)], "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame([*data, (500, None, None), (501, None, 0)], "doc_id long, text string, toxic int")
+    labels = labelled.select("doc_id", "toxic").union(spark.createDataFrame([(999, 1)], "doc_id long, toxic int"))
+    weights = toxicity.train_toxicity(labelled.withColumn("toxic", 1 - labelled.toxic), labels)
     new = sentences(PLAIN, 20, 3) + sentences(PLAIN, 20, 4, BAD) + [None, ""]
     kept = toxicity.without_toxic(documents(spark, new), weights)
     assert sorted(r.doc_id for r in kept.collect()) == [*range(20), 40, 41]
