@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from scorestream.llm import boilerplate, decontamination, near_duplicates, packing, toxicity
 from scorestream.llm.common import staged
-from scorestream.llm.queries import toxicity_training_rows, vocabulary_path
+from scorestream.llm.queries import toxicity_labels, vocabulary_path
 from scorestream.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the stored labels, does not reject."""
-    weights = toxicity.train_toxicity(toxicity_training_rows(spark, sf_dir))
+    weights = toxicity.train_toxicity(docs, toxicity_labels(spark, sf_dir))
     return toxicity.without_toxic(docs, weights)
 
 
