@@ -28,7 +28,7 @@ from scorestream.sources.lines import lines_with_arrival_hour
 from scorestream.sources.replay import StagedArrivals, replay_stream, stage_arrivals, state_partitions
 from scorestream.sources.tables import SCORE_FEED, read_table
 from scorestream.streaming import runner, windows
-from scorestream.streaming.pane_log import assemble_panes, pane_close_stream, pane_update_stream
+from scorestream.streaming.pane_log import assemble_panes, pane_update_stream
 from scorestream.streaming.panes import window_panes
 from scorestream.streaming.watermark import BatchWatermark
 
@@ -77,7 +77,7 @@ def replayed_lateness_bounded_totals(arrivals: DataFrame, name: str) -> DataFram
     staged = _stage(arrivals, "batch_no", run)
     valid = replay_stream(spark, staged).where(valid_feed_row())
     stream = windows.lateness_bounded_totals(valid, "team_id", "score", HOUR_MS, LATENESS_MS)
-    runner.drain(stream, f"{run}/checkpoint", "update", runner.batch_folder_writer(f"{run}/updates"), partitions=state_partitions(spark))
+    runner.drain(stream, f"{run}/checkpoint", "update", runner.batch_folder_writer(f"{run}/updates"), partitions=state_partitions(spark, staged))
     return _final_updates(spark, f"{run}/updates", ["team_id", "window_start_ms"])
 
 
@@ -91,7 +91,7 @@ def final_window_totals(spark: SparkSession, folder: str, run: str | None = None
     run = run or scratch_dir(spark, "final_window_totals")
     staged = stage_feed(spark, folder, run)
     stream = windows.final_window_totals(_valid_feed_stream(spark, staged), "team_id", "score", HOUR_MS)
-    runner.drain(stream, f"{run}/checkpoint", "append", path=f"{run}/windows", partitions=state_partitions(spark))
+    runner.drain(stream, f"{run}/checkpoint", "append", path=f"{run}/windows", partitions=state_partitions(spark, staged))
     return spark.read.parquet(f"{run}/windows")
 
 
@@ -100,7 +100,7 @@ def running_totals(spark: SparkSession, folder: str, run: str | None = None) ->
     run = run or scratch_dir(spark, "running_totals")
     staged = stage_feed(spark, folder, run)
     stream = windows.running_totals(_valid_feed_stream(spark, staged), "user_id", "score")
-    runner.drain(stream, f"{run}/checkpoint", "update", runner.batch_folder_writer(f"{run}/updates"), partitions=state_partitions(spark))
+    runner.drain(stream, f"{run}/checkpoint", "update", runner.batch_folder_writer(f"{run}/updates"), partitions=state_partitions(spark, staged))
     return _final_updates(spark, f"{run}/updates", ["user_id"])
 
 
@@ -144,7 +144,7 @@ def watermark_progress(spark: SparkSession, folder: str, run: str | None = None)
         ).withColumn("max_ts_ms", F.lit(after).cast("bigint"))
         runner.batch_folder_writer(out)(stats, batch_id)
 
-    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", _tracked_sink(spark, run, handle), partitions=state_partitions(spark))
+    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", _tracked_sink(spark, run, handle), partitions=state_partitions(spark, staged))
     return runner.read_batches(spark, out).select(
         F.col("batch_no").cast("int"), "rows", "valid_rows", "max_ts_ms", "behind_rows"
     )
@@ -179,7 +179,7 @@ def _run_lateness_side_output(spark: SparkSession, folder: str, name: str) -> st
         )
         runner.batch_folder_writer(out)(rows, batch_id)
 
-    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", _tracked_sink(spark, run, handle), partitions=state_partitions(spark))
+    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", _tracked_sink(spark, run, handle), partitions=state_partitions(spark, staged))
     return run
 
 
@@ -226,7 +226,7 @@ def ingest_score_feed(spark: SparkSession, folder: str, run: str | None = None)
         finally:
             df.unpersist()
 
-    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", sink, partitions=state_partitions(spark))
+    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", sink, partitions=state_partitions(spark, staged))
     return runner.read_batches(spark, f"{run}/events").drop("batch_id")
 
 
@@ -260,7 +260,7 @@ def _read_panes(spark: SparkSession, run: str) -> DataFrame:
 def run_pane_log(
     arrivals: DataFrame, name: str, prepare=None, batch_column: str = "batch_no", run: str | None = None
 ) -> tuple[str, StagedArrivals]:
-    """Replay ``arrivals`` through the three pane-log queries, side by side.
+    """Replay ``arrivals`` and log every update of their hourly team windows.
 
     ``prepare`` turns the replayed rows into valid typed events (by default:
     keep valid feed rows).
@@ -270,36 +270,14 @@ def run_pane_log(
     staged = _stage(arrivals, batch_column, run)
     source = replay_stream(spark, staged)
     events = prepare(source) if prepare is not None else source.where(valid_feed_row())
-    parts = state_partitions(spark)
-
-    def log_marks(df: DataFrame, batch_id: int, before, after) -> None:
-        mark = spark.createDataFrame([(batch_id, before)], "batch_id long, m_ms long")
-        runner.batch_folder_writer(f"{run}/event_time_log")(mark.drop("batch_id"), batch_id)
-
-    tracked = _tracked_sink(spark, run, log_marks, F.lit(True))
-    queries = [
-        runner.start(pane_update_stream(events, "team_id", "score", HOUR_MS, LATENESS_MS), f"{run}/ck_updates",
-                     "update", runner.batch_folder_writer(f"{run}/updates"), partitions=parts),
-        runner.start(pane_close_stream(events, "team_id", "score", HOUR_MS), f"{run}/ck_closes",
-                     "append", runner.batch_folder_writer(f"{run}/closes"), partitions=parts),
-        runner.start(events, f"{run}/ck_event_time", "append", tracked, partitions=parts),
-    ]
-    runner.await_all(queries)
+    updates = pane_update_stream(events, "team_id", "score", HOUR_MS, LATENESS_MS)
+    runner.drain(updates, f"{run}/checkpoint", "update", runner.batch_folder_writer(f"{run}/updates"), partitions=state_partitions(spark, staged))
     return run, staged
 
 
 def read_pane_log(spark: SparkSession, run: str, staged: StagedArrivals, mode: str) -> DataFrame:
-    schema = "team_id int, window_start_ms bigint, window_end_ms bigint, score bigint, batch_id long"
-    return assemble_panes(
-        spark,
-        runner.read_batches(spark, f"{run}/updates", schema),
-        runner.read_batches(spark, f"{run}/closes", schema),
-        runner.read_batches(spark, f"{run}/event_time_log", "m_ms long, batch_id long"),
-        staged.batch_values,
-        "team_id",
-        "score",
-        mode,
-    )
+    schema = "team_id int, window_start_ms bigint, window_end_ms bigint, score bigint, max_ts_ms bigint, batch_id long"
+    return assemble_panes(spark, runner.read_batches(spark, f"{run}/updates", schema), staged.batch_values, "team_id", "score", mode)
 
 
 def replayed_processor_panes(arrivals: DataFrame, name: str, mode: str = "accumulating") -> DataFrame:
@@ -314,7 +292,7 @@ def _run_window_panes(arrivals: DataFrame, name: str, mode: str) -> str:
     staged = _stage(arrivals, "batch_no", run)
     stream = replay_stream(spark, staged).where(valid_feed_row())
     panes = window_panes(stream, "team_id", "score", HOUR_MS, LATENESS_MS, mode)
-    runner.drain(panes, f"{run}/checkpoint", "append", _pane_sink(staged, f"{run}/panes"), settings=runner.PROCESSOR_STATE, partitions=state_partitions(spark))
+    runner.drain(panes, f"{run}/checkpoint", "append", _pane_sink(staged, f"{run}/panes"), settings=runner.PROCESSOR_STATE, partitions=state_partitions(spark, staged))
     return run
 
 

@@ -75,7 +75,7 @@ def user_totals_upsert(spark: SparkSession, folder: str, run: str | None = None)
         finally:
             df.unpersist()
 
-    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", merge, partitions=state_partitions(spark))
+    runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", merge, partitions=state_partitions(spark, staged))
     last = versions.before(1 << 62)
     if last is None:
         return spark.createDataFrame([], USER_TOTALS_SCHEMA)
@@ -111,7 +111,7 @@ def periodic_totals(spark: SparkSession, folder: str, run: str | None = None) ->
     emissions = periodic(replay_stream(spark, staged).where(valid_feed_row()), "user_id", "score")
     runner.drain(
         emissions, f"{run}/checkpoint", "update", runner.batch_folder_writer(f"{run}/emissions"),
-        settings=runner.PROCESSOR_STATE, partitions=state_partitions(spark),
+        settings=runner.PROCESSOR_STATE, partitions=state_partitions(spark, staged),
     )
     latest = runner.latest_per_key(runner.read_batches(spark, f"{run}/emissions"), ["user_id"])
     return latest.select("user_id", "score")

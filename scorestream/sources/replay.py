@@ -9,11 +9,12 @@ watermark inside micro-batch ``b`` is the highest event time of the batches
 before it.  The checkpoint records which files were read, so a stopped replay
 resumes at the next batch; staging into a folder that is staged already changes nothing.
 
-Two session settings size a replay.  Neither follows the data, because a stream keeps
-the counts it was started with:
+A replay takes one file, and so one reading task, per arrival batch and ``ROWS_PER_SHARD``
+rows of the largest batch, and as many tasks hold the stream's state.  A stream keeps the
+counts it was started with.  Two session settings replace them:
 
-* ``spark.scorestream.replayShards`` (4): files, and so reading tasks, per arrival batch;
-* ``spark.scorestream.statePartitions`` (4): tasks that hold a stream's state.
+* ``spark.scorestream.replayShards``: files per arrival batch;
+* ``spark.scorestream.statePartitions``: tasks that hold a stream's state.
 """
 
 from __future__ import annotations
@@ -60,11 +61,11 @@ def stage_arrivals(df: DataFrame, batch_column: str, folder: str, shards: int |
     one second apart in ascending batch order.  A folder staged before is used as it is.
     """
     spark = df.sparkSession
-    shards = shards or int(spark.conf.get("spark.scorestream.replayShards", "4"))
     jvm, fs, root = _hadoop_fs(spark, folder)
     names = [f.name for f in df.schema.fields if f.name != batch_column]
     if not fs.exists(jvm.org.apache.hadoop.fs.Path(root, "_SUCCESS")):
         kept = df.where(df[batch_column].isNotNull())
+        shards = shards or int(spark.conf.get("spark.scorestream.replayShards", "0")) or _shards_for(kept, batch_column)
         marks = kept.select(batch_column).distinct().withColumn(SHARD, F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
         dealt = kept.withColumns({SHARD: F.pmod(F.xxhash64(*names), F.lit(shards)).cast("int"), IS_ROW: F.lit(True)})
         (
@@ -76,6 +77,8 @@ def stage_arrivals(df: DataFrame, batch_column: str, folder: str, shards: int |
     prefix = f"{batch_column}="
     found = [s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith(prefix)]
     batches = sorted((int(path.getName()[len(prefix):]), path) for path in found)
+    if batches:  # a folder staged before keeps its number of files
+        shards = len(fs.listStatus(batches[0][1]))
     for index, (_, batch) in enumerate(batches):
         stamp = FIRST_FILE_MS + 1000 * index
         files = [s.getPath() for shard in fs.listStatus(batch) for s in fs.listStatus(shard.getPath())]
@@ -85,16 +88,23 @@ def stage_arrivals(df: DataFrame, batch_column: str, folder: str, shards: int |
         if len(files) != shards or any(fs.getFileStatus(path).getModificationTime() != stamp for path in files):
             raise RuntimeError(f"cannot replay in order: {batch} needs {shards} files whose times can be set")
     schema = StructType([df.schema[name] for name in names] + [df.schema[batch_column]])
-    return StagedArrivals(folder, schema, batch_column, tuple(b for b, _ in batches), shards)
+    return StagedArrivals(folder, schema, batch_column, tuple(b for b, _ in batches), shards or 1)
 
 
+def _shards_for(df: DataFrame, batch_column: str) -> int:
+    """Files per arrival batch, by the rows of the largest one."""
+    most = df.groupBy(batch_column).count().agg(F.max("count")).first()[0] or 0
+    return max(1, -(-most // ROWS_PER_SHARD))
+
+
+ROWS_PER_SHARD = 500_000
 SHARD, IS_ROW = "replay_shard", "replay_row"
 FIRST_FILE_MS = 1_000_000_000_000  # any fixed time: only the order of file times counts
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """Tasks that hold a replayed stream's state, from ``spark.scorestream.statePartitions``."""
-    return int(spark.conf.get("spark.scorestream.statePartitions", "4"))
+def state_partitions(spark: SparkSession, staged: StagedArrivals) -> int:
+    """Tasks that hold a replayed stream's state: as many as read a batch, unless set otherwise."""
+    return int(spark.conf.get("spark.scorestream.statePartitions", "0")) or staged.shards
 
 
 def _rows(reader, staged: StagedArrivals) -> DataFrame:

@@ -72,10 +72,15 @@ def lateness_bounded_totals(
     size_ms: int = 3_600_000,
     allowed_lateness_ms: int = 7_200_000,
     ts_ms: str = "ts_ms",
+    max_ts: str | None = None,
 ) -> DataFrame:
-    """Running window totals admitting rows up to the allowed lateness; ``update`` mode."""
-    out = _windowed(stream, key, value, millis(size_ms), millis(allowed_lateness_ms), ts_ms, [])
-    return out.select(key, "window_start_ms", "window_end_ms", value)
+    """Running window totals admitting rows up to the allowed lateness; ``update`` mode.
+
+    With ``max_ts``, also the highest event time of the window's admitted rows, under that name.
+    """
+    extra = [F.max(ts_ms).alias(max_ts)] if max_ts else []
+    out = _windowed(stream, key, value, millis(size_ms), millis(allowed_lateness_ms), ts_ms, extra)
+    return out.select(key, "window_start_ms", "window_end_ms", value, *([max_ts] if max_ts else []))
 
 
 def running_totals(
