@@ -185,6 +185,8 @@ def collocations(docs: DataFrame, min_count: int = 10, top: int = 2000, covered_
     best = F.expr(f"array_min(transform(cuts, (x, k) -> struct({score} as score, k, x.l as l, x.r as r)))")
     totals = counts.groupBy("lang").agg(F.sum("uses").alias("n"))
     scored = pairs.union(triples).withColumn("best", best).join(totals, "lang").select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    # A phrase beyond the first ``top`` of its share of the language cannot be among the first of all.
+    order, ranked = [F.desc("score"), F.desc("a"), F.col("phrase")], scored.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(64)))
+    for keys in (["lang", "share"], ["lang"]):
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")).where(F.col("rank") <= top)
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -115,7 +115,7 @@ def _pair_sums(shares: DataFrame, groups: DataFrame, cells: int) -> DataFrame:
     return pairs.unionByName(pairs.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value"))
 
 
-def source_divergence(docs: DataFrame, min_documents: int = 10, top_terms: int = 10, cells: int = 1 << 20) -> DataFrame:
+def source_divergence(docs: DataFrame, min_documents: int = 10, top_terms: int = 10, cells: int = 1 << 17) -> DataFrame:
     """How every source differs from the others of its language, and the terms that it overuses.
 
     ``docs`` needs ``text``, ``lang`` and ``source``; nulls count as empty strings, other
