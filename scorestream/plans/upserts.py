@@ -102,16 +102,9 @@ def window_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def periodic_totals(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
-    """Per-user all-time totals re-emitted every 10 minutes; the last emission per user."""
-    from scorestream.functions.grammar import valid_feed_row
-    from scorestream.streaming.periodic import periodic_totals as periodic
-
-    run = run or scratch_dir(spark, "periodic_totals")
-    staged = streams.stage_feed(spark, folder, run)
-    emissions = periodic(replay_stream(spark, staged).where(valid_feed_row()), "user_id", "score")
-    runner.drain(
-        emissions, f"{run}/checkpoint", "update", runner.batch_folder_writer(f"{run}/emissions"),
-        settings=runner.PROCESSOR_STATE, partitions=state_partitions(spark, staged),
-    )
-    latest = runner.latest_per_key(runner.read_batches(spark, f"{run}/emissions"), ["user_id"])
-    return latest.select("user_id", "score")
+    """Per-user all-time totals over the feed; the last emission per user.
+
+    This drain emits a user's total after each batch that adds to it.  A live run repeats
+    every total each period as well: see ``live.start_user_totals``.
+    """
+    return streams.running_totals(spark, folder, run or scratch_dir(spark, "periodic_totals"))

@@ -24,6 +24,18 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def stream_text_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the text files under ``path`` as a stream: ``file_name`` and ``value``.
+
+    Files are taken up as they appear, in order of their modification time, each once.
+    ``file_name`` is the file's whole path, percent-encoded as in a URI.
+    """
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(path).select(F.input_file_name().alias("file_name"), "value")
+
+
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The stored line table, unchanged: line_id, file_name, line_no, value."""
     return read_table(spark, folder, SCORE_LINES).select("line_id", "file_name", "line_no", "value")

@@ -30,6 +30,8 @@ from scorestream.session import ROCKSDB_PROVIDER
 EXACT_EVENT_TIME = {
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Each micro-batch then stores its changes to the state, not all of it.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -96,6 +98,18 @@ def start(
         return writer.trigger(availableNow=True).start()
 
 
+def start_live(
+    stream: DataFrame, checkpoint: str, foreach_batch: Callable[[DataFrame, int], None], output_mode: str = "append", every: str = "10 seconds"
+) -> StreamingQuery:
+    """Start ``stream`` until it is stopped, with a micro-batch ``every`` so often.
+
+    Micro-batches also run without input, which is when timers of stateful processors fire.
+    """
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(foreach_batch)
+    with session_settings(stream.sparkSession, PROCESSOR_STATE):
+        return writer.trigger(processingTime=every).start()
+
+
 def drain(stream: DataFrame, checkpoint: str, *args, timeout_s: float | None = None, **options) -> None:
     """Run ``stream`` over all available input, then stop.  Takes what :func:`start` takes.
 

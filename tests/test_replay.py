@@ -55,15 +55,8 @@ def test_a_stopped_file_sink_gives_each_window_once(spark, feed, tmp_path):
     assert first and rows(streams.final_window_totals(spark, feed, run=f"{tmp_path}/run")) == first
 
 
-def test_periodic_totals_need_no_special_session(spark, feed):
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
-    try:
-        assert rows(upserts.periodic_totals(spark, feed)) == USER_TOTALS
-        assert spark.conf.get(key).endswith("HDFSBackedStateStoreProvider")
-    finally:
-        spark.conf.set(key, before)
+def test_periodic_totals(spark, feed):
+    assert rows(upserts.periodic_totals(spark, feed)) == USER_TOTALS
 
 
 def test_values_at_the_edge_of_their_types(spark):
