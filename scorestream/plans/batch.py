@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorestream.functions.grammar import is_valid_line, valid_feed_row
+from scorestream.functions.grammar import is_valid_line, parsed_fields, valid_feed_row
 from scorestream.functions.render import render_event
 from scorestream.functions.timefn import event_time_of, window_start_of
 from scorestream.operators import ingest, totals
 from scorestream.session import scratch_dir
 from scorestream.sources import lines as line_source
-from scorestream.sources.sinks import write_table, write_text_lines
+from scorestream.sources.sinks import replace_files, write_table, write_text_lines
 from scorestream.sources.tables import LOG_FILES, SCORE_FEED, read_table
 
 HOUR_MS = 3_600_000
@@ -133,18 +133,22 @@ def write_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ingest_score_lines(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    """Typed events partitioned by event date, plus a quarantine table.
+    """Typed events partitioned by event date and source file, plus a quarantine table.
 
-    Rerunning over the same files replaces both tables rather than appending.
+    What an earlier run wrote for the same files is replaced; other files' output stays.
     """
     spark = lines.sparkSession
-    events, invalid = ingest.split_lines(lines)
-    typed = events.withColumn("event_time", event_time_of(F.col("ts_ms"))).withColumn(
+    flagged = ingest.with_validity(lines).select("line_id", "file_name", "line_no", "value", "is_valid")
+    fields = [column.alias(name) for name, column in parsed_fields(F.col("value")).items()]
+    typed = flagged.where("is_valid").select("line_id", *fields, "file_name")
+    typed = typed.withColumn("event_time", event_time_of(F.col("ts_ms"))).withColumn(
         "event_date", F.date_from_unix_date((window_start_of(F.col("ts_ms"), DAY_MS) / DAY_MS).cast("int"))
     )
-    write_table(typed, f"{output}/events", partition_by=["event_date"])
-    write_table(invalid.select("line_id", "file_name", "line_no", "value"), f"{output}/quarantine")
-    return spark.read.parquet(f"{output}/events"), spark.read.parquet(f"{output}/quarantine")
+    files = lines.select("file_name").distinct()
+    return (
+        replace_files(typed, f"{output}/events", files, ["event_date", "file_name"]),
+        replace_files(flagged.where("not is_valid").drop("is_valid"), f"{output}/quarantine", files, ["file_name"]),
+    )
 
 
 def ingest_score_lines(spark: SparkSession, folder: str) -> DataFrame:

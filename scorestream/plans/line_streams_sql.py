@@ -84,3 +84,11 @@ SELECT user_id, arg_min(team_id, (ts_ms, team_id)) AS team_id, sum(score)::BIGIN
 FROM valid_lines GROUP BY user_id
 """
 )
+
+LOG_TEXT_SQL = "SELECT file_name, value FROM score_lines"
+
+DAILY_USER_SCORES_SQL = "WITH" + VALID_LINES_CTE + """
+SELECT CAST(modified_at AS DATE) AS run_date, user_id, CAST(sum(score) AS BIGINT) AS run_score,
+       CAST(sum(sum(score)) OVER (PARTITION BY user_id ORDER BY CAST(modified_at AS DATE)) AS BIGINT) AS score
+FROM valid_lines JOIN log_files USING (file_name) GROUP BY run_date, user_id
+"""

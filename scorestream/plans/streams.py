@@ -230,6 +230,23 @@ def ingest_score_feed(spark: SparkSession, folder: str, run: str | None = None)
     return runner.read_batches(spark, f"{run}/events").drop("batch_id")
 
 
+def deduplicate_score_feed(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Each score event once, in the batch that first delivered it.
+
+    Deliveries with the same user, team, score and time are one event, however far apart they
+    come: the stream's state keeps every event it has seen.  Rows with a missing field go to
+    ``run/quarantine`` in a stream of their own, which takes all new batches at once.
+    """
+    run = run or scratch_dir(spark, "deduplicate_score_feed")
+    staged = stage_feed(spark, folder, run)
+    event = ["user_id", "team_id", "score", "ts_ms"]
+    once = _valid_feed_stream(spark, staged).select(*event, F.col("batch_no").cast("int")).dropDuplicates(event)
+    runner.drain(once, f"{run}/checkpoint", "append", path=f"{run}/events", partitions=state_partitions(spark, staged))
+    invalid = replay_stream(spark, staged, at_once=True).where(~valid_feed_row())
+    runner.drain(invalid, f"{run}/quarantine-checkpoint", "append", path=f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/events")
+
+
 # --- feed: panes ----------------------------------------------------------------------
 
 

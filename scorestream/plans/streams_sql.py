@@ -173,3 +173,16 @@ def _only(timing: str) -> str:
 EARLY_PANES_SQL = _only("EARLY")
 ON_TIME_PANES_SQL = _only("ON_TIME")
 LATE_PANES_SQL = _only("LATE")
+
+# The pane that each window showed last.
+LATEST_PANES_SQL = f"""
+SELECT team_id, window_start_ms, window_end_ms, score, timing, pane_index
+FROM ({HOURLY_TEAM_PANES_SQL})
+QUALIFY row_number() OVER (PARTITION BY team_id, window_start_ms ORDER BY pane_index DESC) = 1
+"""
+
+DISTINCT_EVENTS_SQL = """
+SELECT user_id, team_id, score, ts_ms, CAST(min(batch_no) AS INTEGER) AS batch_no FROM score_feed
+WHERE team_id IS NOT NULL AND score IS NOT NULL AND ts_ms IS NOT NULL
+GROUP BY user_id, team_id, score, ts_ms
+"""

@@ -1,104 +1,129 @@
-"""Jobs that keep stored tables current by merging each micro-batch into them.
-
-Stored tables are Parquet folders written as one version per micro-batch:
-version ``b`` is built from version ``b - 1`` and batch ``b``'s input, so a
-rerun of a batch rebuilds the same version and changes nothing.
-"""
+"""Jobs that keep stored tables current as batches, files or days arrive."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorestream.functions.grammar import valid_feed_row
 from scorestream.operators import ingest
+from scorestream.operators.totals import totals_with_attributes
 from scorestream.plans import streams
 from scorestream.session import scratch_dir
-from scorestream.sources.replay import replay_stream, state_partitions
+from scorestream.sources.lines import scan_lines
+from scorestream.sources.replay import replay_stream, stage_arrivals, staged_rows, state_partitions
+from scorestream.sources.tables import LOG_FILES, read_table
+from scorestream.sources.versions import VersionedTable
 from scorestream.streaming import runner
-from scorestream.streaming.watermark import BatchWatermark
+from scorestream.streaming.pane_log import LATEST_PANES, PANE_UPDATES, pane_update_stream, with_latest_panes
 
-USER_TOTALS_SCHEMA = "user_id bigint, team_id int, score bigint, ts_ms bigint"
-LEDGER_SCHEMA = "file_name string, merged_in long"
+USER_TOTALS = "user_id long, team_id int, score long, ts_ms long"
+FOLD_EVERY = 16  # micro-batches
 
 
-def merge_user_totals(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    """Add per-user sums to stored totals; earliest attributes win, ties by team."""
-    both = stored.select("user_id", "team_id", "score", "ts_ms").unionByName(
-        delta.select("user_id", "team_id", "score", "ts_ms")
-    )
-    first = F.min(F.struct(F.col("ts_ms").alias("o"), F.col("team_id").alias("c")))
-    return both.groupBy("user_id").agg(F.sum("score").alias("score"), first.alias("_f")).select(
-        "user_id", F.col("_f.c").alias("team_id"), "score", F.col("_f.o").alias("ts_ms")
-    )
+def merge_user_totals(stored: DataFrame, delta: DataFrame, last: int = -1, batch_id: int = 0) -> DataFrame:
+    """Adds per-user sums to stored totals; the earliest attributes win, ties by team."""
+    columns = ["user_id", "team_id", "score", "ts_ms"]
+    return totals_with_attributes(stored.select(columns).unionByName(delta.select(columns))).select(columns)
 
 
-def user_totals_upsert(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
-    """Per-user totals table, merged file by file as log files arrive.
+def user_totals_upsert(spark: SparkSession, folder: str, run: str | None = None, fold_every: int = FOLD_EVERY) -> DataFrame:
+    """Per-user totals table, merged one log file at a time in order of modification.
 
-    Each micro-batch (an hour of newly visible files) merges the per-user sums
-    of files not yet recorded in the ledger of merged files, then records them,
-    so a repeated file adds nothing.  Invalid lines go to quarantine.
+    Every micro-batch is one file.  Its users' sums and its name are stored together, so a
+    file that was merged before adds nothing.  Invalid lines go to ``run/quarantine``.
     """
     run = run or scratch_dir(spark, "user_totals_upsert")
-    staged = streams.stage_lines(spark, folder, run)
-    table = f"{run}/user_totals"
-    ledger = f"{run}/merged_files"
-    versions = BatchWatermark(spark, f"{run}/versions")
-
-    def merge(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            previous = versions.before(batch_id)
-            stored = (
-                spark.read.parquet(f"{table}/v={previous}")
-                if previous is not None
-                else spark.createDataFrame([], USER_TOTALS_SCHEMA)
-            )
-            seen = spark.read.schema(LEDGER_SCHEMA).parquet(ledger) if previous is not None else None
-            lines = df
-            if seen is not None:
-                done = seen.where(F.col("merged_in") < batch_id).select("file_name")
-                lines = df.join(done, "file_name", "left_anti")
-            events, invalid = ingest.split_lines(lines)
-            delta = events.groupBy("user_id").agg(
-                F.sum(F.col("score").cast("bigint")).alias("score"),
-                F.min(F.struct(F.col("ts_ms").alias("o"), F.col("team_id").alias("c"))).alias("_f"),
-            ).select("user_id", F.col("_f.c").alias("team_id"), "score", F.col("_f.o").alias("ts_ms"))
-            merge_user_totals(stored, delta).write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-            invalid.select("line_id", "file_name", "line_no", "value").write.mode("overwrite").parquet(
-                f"{run}/quarantine/batch_id={batch_id}"
-            )
-            lines.select("file_name").distinct().withColumn("merged_in", F.lit(batch_id).cast("long")).write.mode(
-                "overwrite"
-            ).parquet(f"{ledger}/batch_id={batch_id}")
-            versions.record(batch_id, batch_id)
-        finally:
-            df.unpersist()
+    order = Window.orderBy("modified_at", "file_name")  # one row per file
+    files = read_table(spark, folder, LOG_FILES).select("file_name", F.row_number().over(order).alias("file_no"))
+    staged = stage_arrivals(scan_lines(spark, folder).join(files, "file_name"), "file_no", f"{run}/arrivals")
+    table = VersionedTable(spark, f"{run}/user_totals", USER_TOTALS, f"file_name string, {USER_TOTALS}")
+
+    def merge(lines: DataFrame, batch_id: int) -> None:
+        merge_file(table, lines, batch_id, f"{run}/quarantine", fold_every)
 
     runner.drain(replay_stream(spark, staged), f"{run}/checkpoint", "append", merge, partitions=state_partitions(spark, staged))
-    last = versions.before(1 << 62)
-    if last is None:
-        return spark.createDataFrame([], USER_TOTALS_SCHEMA)
-    return spark.read.parquet(f"{table}/v={last}").select("user_id", "team_id", "score", "ts_ms")
-
-
-def upsert_latest_panes(stored: DataFrame | None, panes: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep, per key, the pane with the highest ``pane_index``; idempotent."""
-    rows = panes if stored is None else stored.unionByName(panes)
-    latest = F.max_by(F.struct(*[c for c in rows.columns if c not in keys]), F.col("pane_index"))
-    cols = [c for c in rows.columns if c not in keys]
-    return rows.groupBy(*keys).agg(latest.alias("_p")).select(*keys, *[F.col(f"_p.{c}").alias(c) for c in cols])
-
-
-def window_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly team totals table holding each window's latest accumulating pane."""
-    panes = streams.accumulating_panes(spark, folder)
-    out = scratch_dir(spark, "window_totals_upsert")
-    table = upsert_latest_panes(None, panes, ["team_id", "window_start_ms"])
-    table.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(
-        "team_id", "window_start_ms", "window_end_ms", "score", "timing", "pane_index"
-    )
+    if staged.batches and table.version() != staged.batches - 1:
+        table.fold(staged.batches - 1, merge_user_totals)
+    return table.read(table.version())
+
+
+def merge_file(table: VersionedTable, lines: DataFrame, batch_id: int, quarantine: str, fold_every: int = FOLD_EVERY) -> None:
+    """Merges the user totals of the log files in ``lines`` that no earlier batch has merged."""
+    lines = lines.persist()
+    try:
+        if batch_id:
+            merged = table.spark.read.schema("file_name string, batch_id long").parquet(f"{table.folder}/files")
+            lines = lines.join(merged.where(F.col("batch_id") < batch_id).select("file_name"), "file_name", "left_anti")
+        events, invalid = ingest.split_lines(lines)
+        files = lines.select("file_name").distinct()
+        runner.batch_folder_writer(quarantine)(invalid.select("line_id", "file_name", "line_no", "value"), batch_id)
+        table.add(totals_with_attributes(events), batch_id)
+        runner.batch_folder_writer(f"{table.folder}/files")(files, batch_id)
+    finally:
+        lines.unpersist()
+    if (batch_id + 1) % fold_every == 0:
+        table.fold(batch_id, merge_user_totals)
+
+
+def replayed_window_totals(arrivals: DataFrame, run: str, fold_every: int = FOLD_EVERY) -> DataFrame:
+    """Hourly team totals table over typed events with a ``batch_no``: every window's latest pane."""
+    spark = arrivals.sparkSession
+    staged = stage_arrivals(arrivals, "batch_no", f"{run}/arrivals")
+    table = VersionedTable(spark, f"{run}/window_totals", LATEST_PANES, PANE_UPDATES)
+    events = replay_stream(spark, staged).where(valid_feed_row())
+    updates = pane_update_stream(events, "team_id", "score", streams.HOUR_MS, streams.LATENESS_MS)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.add(batch, batch_id)
+        if (batch_id + 1) % fold_every == 0:
+            table.fold(batch_id, with_latest_panes)
+
+    runner.drain(updates, f"{run}/checkpoint", "update", merge, partitions=state_partitions(spark, staged))
+    if staged.batches and table.version() != staged.batches - 1:
+        table.fold(staged.batches - 1, with_latest_panes)
+    return table.read(table.version()).select("team_id", "window_start_ms", "window_end_ms", "score", "timing", "pane_index")
+
+
+def window_totals_upsert(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Hourly team totals table, kept current with the panes of each arrival batch of the feed."""
+    feed = read_table(spark, folder, streams.SCORE_FEED)
+    return replayed_window_totals(feed, run or scratch_dir(spark, "window_totals_upsert"))
+
+
+def run_day(table: VersionedTable, lines: DataFrame, day: int, output: str) -> None:
+    """One day's run: adds the day's lines to the totals stored by the runs before it.
+
+    ``day`` counts from the epoch.  Writes the touched users to ``output/results`` and invalid
+    lines to ``output/quarantine``.  A repeated run writes the same again.
+    """
+    events, invalid = ingest.split_lines(lines)
+    runner.batch_folder_writer(f"{output}/quarantine")(invalid, day)
+    stored = table.read(table.version(before=day)).drop("run_score")
+    both = stored.join(events.groupBy("user_id").agg(F.sum(F.col("score").cast("long")).alias("run_score")), "user_id", "full")
+    totals = both.select("user_id", (F.coalesce("score", F.lit(0)) + F.coalesce("run_score", F.lit(0))).alias("score"), "run_score")
+    totals.write.mode("overwrite").parquet(f"{table.folder}/table/v={day}")
+    touched = table.read(day).where("run_score is not null")
+    runner.batch_folder_writer(f"{output}/results")(touched.select(F.date_from_unix_date(F.lit(day)).alias("run_date"), "user_id", "run_score", "score"), day)
+
+
+def daily_user_score_runs(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """One run per day of new log files, each from the stored totals of the last.
+
+    Lines are first stored by the day their file was last written, so that a run reads
+    its own day only.  Days that ``run`` has finished are not read again.
+    """
+    run = run or scratch_dir(spark, "daily_user_score_runs")
+    day = F.unix_date(F.to_date(F.col("modified_at").cast("timestamp")))
+    files = read_table(spark, folder, LOG_FILES).select("file_name", day.alias("day"))
+    staged = stage_arrivals(scan_lines(spark, folder).join(files, "file_name"), "day", f"{run}/arrivals")
+    table = VersionedTable(spark, f"{run}/user_totals", "user_id long, score long, run_score long", "user_id long")
+    done = table.version()
+    for number in staged.batch_values:
+        if done is None or number >= done:  # the last one may lack its results
+            run_day(table, staged_rows(spark, staged).where(F.col("day") == number).drop("day"), number, run)
+    results = spark.read.schema("run_date date, user_id long, run_score long, score long")
+    return results.parquet(f"{run}/results").drop("batch_id") if staged.batches else spark.createDataFrame([], "run_date date, user_id long, run_score long, score long")
 
 
 def periodic_totals(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:

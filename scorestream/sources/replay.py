@@ -47,7 +47,8 @@ class StagedArrivals:
         return None
 
 
-def _hadoop_fs(spark: SparkSession, folder: str):
+def hadoop_path(spark: SparkSession, folder: str):
+    """The JVM, the file system of ``folder`` and its path there."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     return jvm, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
@@ -61,7 +62,7 @@ def stage_arrivals(df: DataFrame, batch_column: str, folder: str, shards: int |
     one second apart in ascending batch order.  A folder staged before is used as it is.
     """
     spark = df.sparkSession
-    jvm, fs, root = _hadoop_fs(spark, folder)
+    jvm, fs, root = hadoop_path(spark, folder)
     names = [f.name for f in df.schema.fields if f.name != batch_column]
     if not fs.exists(jvm.org.apache.hadoop.fs.Path(root, "_SUCCESS")):
         kept = df.where(df[batch_column].isNotNull())
@@ -118,6 +119,7 @@ def staged_rows(spark: SparkSession, staged: StagedArrivals) -> DataFrame:
     return _rows(spark.read, staged)
 
 
-def replay_stream(spark: SparkSession, staged: StagedArrivals) -> DataFrame:
-    """A streaming DataFrame that delivers one staged arrival batch per micro-batch."""
-    return _rows(spark.readStream.option("maxFilesPerTrigger", staged.shards), staged)
+def replay_stream(spark: SparkSession, staged: StagedArrivals, at_once: bool = False) -> DataFrame:
+    """A streaming DataFrame that delivers one staged arrival batch per micro-batch, or all new ones at once."""
+    reader = spark.readStream if at_once else spark.readStream.option("maxFilesPerTrigger", staged.shards)
+    return _rows(reader, staged)
