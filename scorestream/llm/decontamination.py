@@ -59,6 +59,21 @@ def _covered(places: str, size: int) -> str:
     return f"size(array_distinct(flatten(transform({places}, i -> sequence(i, i + {size - 1}))))) - {size - 1}"
 
 
+def _whole_items(texts: DataFrame, items: DataFrame, min_words: int) -> DataFrame:
+    """``(doc_id, item_id)`` where a text holds all words of an item in a row, in any case.
+
+    Items of fewer than ``min_words`` words are found only in texts without other words.
+    """
+    words = F.expr(r"regexp_extract_all(lower(upper(text)), r'[\p{L}\p{N}]++', 0)").alias("words")
+    wanted = staged(items.select(F.col("id").alias("item_id"), words).where("size(words) > 0"), "short-benchmark-items")
+    lengths = [row.n for row in wanted.selectExpr("size(words) as n").distinct().collect()]  # at most one per length
+    if not lengths:
+        return wanted.selectExpr("item_id as doc_id", "item_id").where("false")
+    runs = "inline(transform(if(n <= size(words), sequence(0, size(words) - n), array()), i -> struct(slice(words, i + 1, n) as words)))"
+    held = texts.select(F.col("id").alias("doc_id"), words).withColumn("n", F.explode(F.lit(lengths))).where(f"n >= {min_words} or n = size(words)")
+    return held.selectExpr("doc_id", runs).join(wanted, "words").select("doc_id", "item_id").distinct()
+
+
 def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -78,9 +93,10 @@ def contaminated(
     ways, ``share`` is no more than the part of the changes without conflict, or the part of
     the windows that stand word for word, if that is more.  ``same_values`` tells a verbatim
     occurrence, in any case, from one with changed names, numbers or units.  Windows of ``window`` words
-    with fewer than ``min_literals`` words besides placeholders are not used, so items
-    shorter than a window, null texts and empty texts match nothing.  Repeated items are
-    reported each.
+    with fewer than ``min_literals`` words besides placeholders are not used.  Items without
+    any usable window, short ones above all, are found where all their words stand in a row; those
+    of fewer than ``min_literals`` words only where nothing else stands.  Null texts and empty
+    texts match nothing.  Repeated items are reported each.
     """
     taken = f"slice(words, at + 1, {window})"
     literals = f"size(filter({taken}, w -> not {_NUMBER.format('w')} and lower(w) = w)) >= {min_literals}"
@@ -115,7 +131,10 @@ def contaminated(
     shares = places.join(totals, ["item_id", "cased"]).withColumn("share", share).where(F.col("share") >= min_share)
     # The place that holds most of the item tells whether values changed: lower-case windows pass over a changed name.
     best = shares.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max(F.struct(F.col("found") / F.col("windows"), "same")).alias("fullest"))
-    return best.select("doc_id", "item_id", "share", F.col("fullest.same").alias("same_values"))
+    others = benchmark.select(F.col(item_id_col).alias("id"), F.col(item_text_col).alias("text"))
+    others = others.join(totals.select(F.col("item_id").alias("id")).distinct(), "id", "left_anti")
+    whole = _whole_items(texts, others, min_literals).select("doc_id", "item_id", F.lit(1.0).alias("share"), F.lit(True).alias("same_values"))
+    return best.select("doc_id", "item_id", "share", F.col("fullest.same").alias("same_values")).union(whole)
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:

@@ -147,6 +147,13 @@ def test_texts_that_share_only_a_frame_are_left_alone(spark):
     assert decontamination.contaminated(documents(spark, [text]), spark.createDataFrame([(1, item)], "item_id long, text string")).collect() == []
 
 
+def test_short_questions_are_found_by_all_their_words(spark):
+    items = [(1, "What is 12 + 30 - 7?"), (2, "7 x 8"), (3, "Paris?"), (4, "!?"), (5, None)]
+    texts = ["Q: WHAT is 12 + 30 - 7? A: 35", "what is 12 + 30 - 8", "paris", "I saw Paris in 7 days", "so 7 x 8 7 x 8", None, ""]
+    found = decontamination.contaminated(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert rows(found) == [(0, 1, 1.0, True), (2, 3, 1.0, True), (4, 2, 1.0, True)]
+
+
 # --- packing ---
 
 
