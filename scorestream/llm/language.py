@@ -1,15 +1,13 @@
 """Language identification with a bidirectional recurrent network over bytes.
 
-The network reads each word's bytes in both directions with gated recurrent units and
-gives every position a probability for each language; a document's probabilities are
-those of all its positions pooled.  Words are the network's whole context, so each
-distinct word is read once and counted as often as it occurs.
+The network reads running text in both directions with gated recurrent units, in windows
+of ``WINDOW`` bytes, and gives every position a probability for each language: letters,
+digits, blanks and punctuation alike.  A document's probabilities are those of all its
+positions pooled.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,126 +18,135 @@ from pyspark.sql import functions as F
 from scorestream.llm.common import staged
 
 UNKNOWN = "und"
-WORD_BYTES = 24
-WORDS_KEPT = 300_000
-_WORD = re.compile(r"[^\W\d_]+")
+WINDOW = 64
 
 
-def words_of(text: str | None) -> list[str]:
-    """The runs of letters in the lower-cased text."""
-    return _WORD.findall((text or "").lower())
+def text_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lower-cased texts' bytes in rows of ``WINDOW``, each row's length, and the rows of each text.
 
-
-def _bytes(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of up to ``WORD_BYTES`` bytes, each row's length, and the word it belongs to."""
-    raw, owner = [], []
-    for at, word in enumerate(words):
-        data = word.encode()
-        parts = [data[k : k + WORD_BYTES] for k in range(0, len(data), WORD_BYTES)]
-        raw += parts
-        owner += [at] * len(parts)
-    lengths = np.array([len(r) for r in raw], dtype=int)
-    table = np.frombuffer(b"".join(r.ljust(WORD_BYTES, b"\0") for r in raw), dtype=np.uint8).reshape(-1, WORD_BYTES)
-    return table[:, : lengths.max(initial=1)], lengths, np.array(owner, dtype=int)
-
-
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    The last row of a text is filled up with zeros.
+    """
+    raw = [t.lower().encode() for t in texts]
+    sizes = np.array([len(r) for r in raw], dtype=np.int64)
+    rows = -(-sizes // WINDOW)
+    table = np.frombuffer(b"".join(r.ljust(int(n) * WINDOW, b"\0") for r, n in zip(raw, rows)), dtype=np.uint8)
+    lengths = np.full(int(rows.sum()), WINDOW)
+    ends = np.cumsum(rows)[sizes > 0] - 1
+    lengths[ends] = (sizes[sizes > 0] - 1) % WINDOW + 1
+    return table.reshape(-1, WINDOW), lengths, rows
 
 
 class ByteNetwork:
-    """Bidirectional gated recurrent units, and a softmax over ``languages`` per position."""
+    """Bidirectional gated recurrent units, and a softmax over ``languages`` per position.
+
+    Both directions are worked out side by side: the first axis of a weight or state is
+    the direction, and the second one of ``input`` and ``gates`` is the gate.
+    """
 
     def __init__(self, languages: list[str], hidden: int = 16, seed: int = 7):
         draw, classes = np.random.default_rng(seed), len(languages)
         self.languages, self.hidden = languages, hidden
         new = lambda *shape: (draw.standard_normal(shape) / np.sqrt(shape[-2])).astype(np.float32)
         self.weights = {
-            "input": 0.3 * draw.standard_normal((2, 256, 3 * hidden)).astype(np.float32),
-            "gates": new(2, hidden, 2 * hidden),
+            "input": 0.3 * draw.standard_normal((2, 3, 256, hidden)).astype(np.float32),
+            "gates": new(2, 2, hidden, hidden),
             "state": new(2, hidden, hidden),
-            "out": new(2 * hidden, classes),
+            "out": new(2, hidden, classes),
             "bias": np.zeros(classes, dtype=np.float32),
         }
 
-    def _read(self, table: np.ndarray, mask: np.ndarray, way: int) -> tuple[np.ndarray, list[tuple]]:
-        """The states after each position in one direction, and what the way back needs."""
-        w, size = self.weights, self.hidden
-        state = np.zeros((len(table), size), dtype=np.float32)
-        states, kept = np.zeros((table.shape[1], *state.shape), dtype=np.float32), []
-        for t in range(table.shape[1]) if way == 0 else reversed(range(table.shape[1])):
-            given = w["input"][way][table[:, t]]
-            gates = _sigmoid(given[:, : 2 * size] + state @ w["gates"][way])
-            update, reset = gates[:, :size] * mask[:, t, None], gates[:, size:]
-            fresh = np.tanh(given[:, 2 * size :] + (reset * state) @ w["state"][way])
-            kept.append((t, state, update, reset, fresh, gates[:, :size]))
-            state = state + update * (fresh - state)  # padding leaves the state as it is
+    def _read(self, table: np.ndarray, keep: bool) -> tuple[np.ndarray, list[tuple]]:
+        """The states after each step of both directions, and what the way back needs if ``keep``."""
+        w, (rows, steps) = self.weights, table.shape
+        entries = w["input"].reshape(-1, self.hidden)
+        first = 256 * np.arange(6).reshape(2, 3, 1)
+        state = np.zeros((2, rows, self.hidden), dtype=entries.dtype)
+        states, kept = np.empty((steps, *state.shape), dtype=entries.dtype), []
+        for t in range(steps):
+            read = first + np.stack((table[:, t], table[:, steps - 1 - t]))[:, None]
+            given = entries.take(read, axis=0)
+            gates = np.matmul(state[:, None], w["gates"])
+            gates += given[:, :2]
+            gates *= 0.5
+            np.tanh(gates, out=gates)
+            gates *= 0.5
+            gates += 0.5
+            update, reset = gates[:, 0], gates[:, 1]
+            fresh = np.matmul(reset * state, w["state"])
+            fresh += given[:, 2]
+            np.tanh(fresh, out=fresh)
+            if keep:
+                kept.append((read, state, update, reset, fresh))
+            state = state + update * (fresh - state)
             states[t] = state
         return states, kept
 
-    def positions(self, table: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
-        """Probabilities for each position and language; positions come first."""
-        mask = (np.arange(table.shape[1]) < lengths[:, None]).astype(np.float32)
-        (ahead, kept), (back, kept_back) = self._read(table, mask, 0), self._read(table, mask, 1)
-        both = np.concatenate((ahead, back), axis=2)
-        score = both @ self.weights["out"] + self.weights["bias"]
-        score = np.exp(score - score.max(axis=2, keepdims=True))
-        return score / score.sum(axis=2, keepdims=True), mask, (both, kept, kept_back)
-
-    def word_scores(self, words: list[str]) -> np.ndarray:
-        """For each word, the log-probabilities of the languages summed over its positions."""
-        table, lengths, owner = _bytes(words)
-        found = np.zeros((len(words), len(self.languages)))
-        order = np.argsort(lengths, kind="stable")
-        for at in range(0, len(table), 2048):
-            part = order[at : at + 2048]
-            chances, mask, _ = self.positions(table[part, : lengths[part].max()], lengths[part])
-            np.add.at(found, owner[part], (np.log(chances + 1e-6) * mask.T[:, :, None]).sum(axis=0))
-        return found
+    def positions(self, table: np.ndarray, keep: bool = False) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
+        """Probabilities for each position, row and language, with the states behind them."""
+        states, kept = self._read(table, keep)
+        score = states[:, 0] @ self.weights["out"][0]
+        score += states[::-1, 1] @ self.weights["out"][1]
+        score += self.weights["bias"]
+        score -= score.max(axis=2, keepdims=True)
+        np.exp(score, out=score)
+        score /= score.sum(axis=2, keepdims=True)
+        return score, states, kept
+
+    def text_scores(self, texts: list[str]) -> np.ndarray:
+        """For each text, the log-probabilities of the languages summed over all its positions."""
+        table, lengths, rows = text_windows(texts)
+        found = np.zeros((len(table) + 1, len(self.languages)))
+        for at in range(0, len(table), 512):
+            part = slice(at, at + 512)
+            chances, *_ = self.positions(table[part])
+            inside = np.arange(WINDOW)[:, None] < lengths[part]
+            found[at + 1 : at + 1 + len(lengths[part])] = np.einsum("tbc,tb->bc", np.log(chances + np.float32(1e-6)), inside.astype(np.float32))
+        total, ends = found.cumsum(axis=0), np.cumsum(rows)
+        return total[ends] - total[ends - rows]
 
     def slopes(self, table: np.ndarray, lengths: np.ndarray, target: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """The mean loss per position, and its gradient by backpropagation through time."""
-        w, size = self.weights, self.hidden
-        chances, mask, (both, *ways) = self.positions(table, lengths)
-        weight = (mask / mask.sum()).T[:, :, None]
+        w = self.weights
+        chances, states, kept = self.positions(table, keep=True)
+        weight = ((np.arange(table.shape[1])[:, None] < lengths) / lengths.sum()).astype(chances.dtype)[:, :, None]
         loss = -(np.log(np.take_along_axis(chances, target[None, :, None], axis=2) + 1e-9) * weight).sum()
-        error = chances.copy()
+        error = chances
         error[:, np.arange(len(target)), target] -= 1
         error *= weight
+        errors = np.stack((error, error[::-1]), axis=1)  # by step, as each direction reads
         grad = {name: np.zeros_like(value) for name, value in w.items()}
-        grad["out"] = np.einsum("tbh,tbc->hc", both, error)
+        grad["out"] = np.matmul(states.swapaxes(2, 3), errors).sum(axis=0)
         grad["bias"] = error.sum(axis=(0, 1))
-        down = error @ w["out"].T
-        for way, kept in enumerate(ways):
-            carried, given = np.zeros((len(table), size), dtype=np.float32), []
-            for t, state, update, reset, fresh, gate in reversed(kept):
-                carried = carried + down[t][:, way * size : (way + 1) * size]
-                on_fresh = carried * update * (1 - fresh**2)
-                on_update = carried * (fresh - state) * mask[:, t, None] * gate * (1 - gate)
-                through = on_fresh @ w["state"][way].T
-                on_gates = np.concatenate((on_update, through * state * reset * (1 - reset)), axis=1)
-                grad["state"][way] += (reset * state).T @ on_fresh
-                grad["gates"][way] += state.T @ on_gates
-                given.append(np.concatenate((on_gates, on_fresh), axis=1))
-                carried = carried * (1 - update) + through * reset + on_gates @ w["gates"][way].T
-            read = np.concatenate([table[:, t] for t, *_ in reversed(kept)])
-            order = np.argsort(read, kind="stable")
-            values, starts = np.unique(read[order], return_index=True)
-            grad["input"][way][values] = np.add.reduceat(np.concatenate(given)[order], starts)
+        down = np.matmul(errors, w["out"].swapaxes(1, 2))
+        carried, given = np.zeros_like(states[0]), []
+        for t in reversed(range(len(kept))):
+            _, state, update, reset, fresh = kept[t]
+            carried = carried + down[t]
+            on_fresh = carried * update * (1 - fresh**2)
+            through = np.matmul(on_fresh, w["state"].swapaxes(1, 2))
+            on_gates = np.stack((carried * (fresh - state) * update * (1 - update), through * state * reset * (1 - reset)), axis=1)
+            grad["state"] += np.matmul((reset * state).swapaxes(1, 2), on_fresh)
+            grad["gates"] += np.matmul(state.swapaxes(1, 2)[:, None], on_gates)
+            given.append(np.concatenate((on_gates, on_fresh[:, None]), axis=1))
+            carried = carried * (1 - update) + through * reset + np.matmul(on_gates, w["gates"].swapaxes(2, 3)).sum(axis=1)
+        read = np.concatenate([k[0].ravel() for k in reversed(kept)])
+        order = np.argsort(read, kind="stable")
+        entries, starts = np.unique(read[order], return_index=True)
+        slopes = np.concatenate([g.reshape(-1, self.hidden) for g in given])[order]
+        grad["input"].reshape(-1, self.hidden)[entries] = np.add.reduceat(slopes, starts)
         return float(loss), grad
 
-    def fit(self, words: list[str], target: np.ndarray, steps: int = 1000, batch: int = 512, rate: float = 0.01, seed: int = 7) -> None:
-        """Adam over random batches of labelled words of like length."""
-        table, lengths, owner = _bytes(words)
-        draw = np.random.default_rng(seed)
-        order = np.lexsort((draw.random(len(table)), lengths))
-        table, lengths, target = table[order], lengths[order], target[owner][order]
+    def fit(self, texts: list[str], target: np.ndarray, steps: int = 400, batch: int = 128, rate: float = 0.01, seed: int = 7) -> None:
+        """Adam over random windows; every language counts alike, and so does every text of one."""
+        table, lengths, rows = text_windows(texts)
+        draw, starts = np.random.default_rng(seed), np.cumsum(rows) - rows
+        weight = (rows > 0) / np.bincount(target[rows > 0], minlength=len(self.languages)).clip(1)[target]
         first = {n: np.zeros_like(v) for n, v in self.weights.items()}
         second = {n: np.zeros_like(v) for n, v in self.weights.items()}
-        for step in range(1, steps + 1):
-            start = int(draw.integers(0, max(1, len(table) - batch + 1)))
-            pick = slice(start, start + batch)
-            _, grad = self.slopes(table[pick, : lengths[pick].max()], lengths[pick], target[pick])
+        for step in range(1, steps + 1 if len(table) else 1):
+            chosen = draw.choice(len(texts), batch, p=weight / weight.sum())
+            pick = starts[chosen] + draw.integers(0, rows[chosen])
+            _, grad = self.slopes(table[pick], lengths[pick], target[chosen])
             for name, slope in grad.items():
                 first[name] = 0.9 * first[name] + 0.1 * slope
                 second[name] = 0.99 * second[name] + 0.01 * slope**2
@@ -147,11 +154,10 @@ class ByteNetwork:
                 self.weights[name] -= (rate * (1 - 0.9 * step / steps) * scaled).astype(np.float32)
 
 
-def train_language_network(labelled: DataFrame, max_rows: int = 400, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang", steps: int = 1000) -> ByteNetwork | None:
-    """Trains on the words of up to ``max_rows`` texts per language, drawn by a hash of the id.
+def train_language_network(labelled: DataFrame, max_rows: int = 400, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang", steps: int = 400) -> ByteNetwork | None:
+    """Trains on up to ``max_rows`` whole texts per language, drawn by a hash of the id.
 
     Rows without a language or a text are not used; without any left, there is no network.
-    From each text come up to 500 distinct words, so long texts do not decide alone.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("lang")).where("text is not null and lang is not null")
     drawn = F.xxhash64(F.lit(3), "id")
@@ -167,16 +173,12 @@ def train_language_network(labelled: DataFrame, max_rows: int = 400, id_col: str
         sample = sample.union(more)
 
     def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, target = [], []
+        texts, target = [], []
         for batch in batches:
-            for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
-                found = sorted(set(words_of(text)))
-                found = found if len(found) <= 500 else [found[k] for k in np.linspace(0, len(found) - 1, 500).astype(int)]
-                words += found
-                target += [languages.index(lang)] * len(found)
+            texts += batch["text"].to_pylist()
+            target += [languages.index(lang) for lang in batch["lang"].to_pylist()]
         network = ByteNetwork(languages)
-        if words:
-            network.fit(words, np.array(target), steps)
+        network.fit(texts, np.array(target, dtype=int), steps)
         names = list(network.weights)
         yield pa.RecordBatch.from_pydict({"name": names, "value": [network.weights[n].astype(np.float32).tobytes() for n in names]})
 
@@ -194,29 +196,18 @@ def languages(docs: DataFrame, network: ByteNetwork | None, id_col: str = "doc_i
     """
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, int] = {}
-        scores = np.zeros((0, len(network.languages) if network else 1))
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                counts = [Counter(words_of(t.as_py())) if network else {} for t in part["text"]]
-                if len(known) > WORDS_KEPT:
-                    known, scores = {}, scores[:0]
-                new = list({w for c in counts for w in c if w not in known})
-                if new:
-                    known.update(zip(new, range(len(known), len(known) + len(new))))
-                    scores = np.concatenate((scores, network.word_scores(new)))
-                found, sure = [], []
-                for count in counts:
-                    if not count:
-                        found.append(UNKNOWN), sure.append(0.0)
-                        continue
-                    times = np.fromiter(count.values(), dtype=float)
-                    pooled = times @ scores[[known[w] for w in count]]
+            for at in range(0, batch.num_rows, 64):
+                part = batch.slice(at, 64)
+                texts = [t if network and any(map(str.isalpha, t or "")) else "" for t in part["text"].to_pylist()]
+                found, sure = [UNKNOWN] * len(texts), np.zeros(len(texts))
+                if any(texts):
+                    scores = network.text_scores(texts)
+                    scores -= scores.max(axis=1, keepdims=True)
                     # The mean over positions would hide certainty; a root of the length keeps scores apart.
-                    letters = sum(len(w) * n for w, n in count.items())
-                    chance = np.exp((pooled - pooled.max()) / np.sqrt(letters))
-                    found.append(network.languages[int(pooled.argmax())]), sure.append(float(chance.max() / chance.sum()))
+                    sizes = np.array([max(1, len(t)) for t in texts])
+                    sure = 1 / np.exp(scores / np.sqrt(sizes)[:, None]).sum(axis=1) * np.array([t != "" for t in texts])
+                    found = [network.languages[k] if t else UNKNOWN for t, k in zip(texts, scores.argmax(axis=1))]
                 yield pa.RecordBatch.from_pydict({"doc_id": part["id"], "lang_pred": found, "score": pa.array(sure, pa.float64())})
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(named, "doc_id long, lang_pred string, score double")

@@ -31,17 +31,30 @@ def test_toxicity_on_unseen_texts(spark):
 def test_languages_of_unseen_texts(spark):
     data = [(i, t, "en" if i < 40 else "de") for i, t in enumerate(sentences(PLAIN, 40, 1) + sentences(OTHER, 40, 2))]
     network = language.train_language_network(spark.createDataFrame([*data, (99, None, "en"), (98, "x", None)], "doc_id long, text string, lang string"), steps=150)
-    new = sentences(PLAIN, 10, 3) + sentences(OTHER, 10, 4) + [None, "", "12 34!"]
+    new = sentences(PLAIN, 10, 3) + sentences(OTHER, 10, 4) + [None, "", "12 34! 5² ½ ①"]
     got = language.languages(documents(spark, new), network).orderBy("doc_id").collect()
     assert [r.lang_pred for r in got] == ["en"] * 10 + ["de"] * 10 + ["und"] * 3
 
 
+def test_every_position_of_a_text_has_a_label():
+    network = language.ByteNetwork(["a", "b"], hidden=4)
+    texts = ["", "One 2, three!", "ß" * 500 + " end", "x" * language.WINDOW]
+    for text, pooled in zip(texts, network.text_scores(texts)):
+        data, expected = text.lower().encode(), np.zeros(2)
+        for at in range(0, len(data), language.WINDOW):
+            part = data[at : at + language.WINDOW]
+            row = np.frombuffer(part.ljust(language.WINDOW, b"\0"), dtype=np.uint8)
+            chances, *_ = network.positions(row[None])
+            expected += np.log(chances[: len(part), 0]).sum(axis=0)
+        assert pooled == pytest.approx(expected, rel=1e-4)
+
+
 def test_the_network_learns_by_its_true_slopes():
     network = language.ByteNetwork(["a", "b"], hidden=3)
     network.weights = {n: w.astype(np.float64) for n, w in network.weights.items()}
     table, lengths, target = np.array([[5, 6, 7], [8, 5, 0]], dtype=np.uint8), np.array([3, 2]), np.array([0, 1])
     _, slopes = network.slopes(table, lengths, target)
-    for name, place in (("gates", (0, 1, 2)), ("state", (1, 2, 0)), ("input", (0, 5, 4)), ("out", (4, 1)), ("bias", (0,))):
+    for name, place in (("gates", (0, 1, 1, 2)), ("gates", (1, 0, 2, 0)), ("state", (1, 2, 0)), ("input", (0, 1, 5, 2)), ("input", (1, 2, 8, 0)), ("out", (1, 1, 1)), ("bias", (0,))):
         losses = []
         for step in (1e-2, -2e-2):
             network.weights[name][place] += step
