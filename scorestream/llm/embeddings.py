@@ -50,7 +50,8 @@ def _cells(vectors: DataFrame, reach: float, cell_rows: int, max_pivots: int, bl
                     row, cell = np.nonzero(near)
                     yield some.iloc[row].assign(cell=cell, home=own[row] == cell)
 
-    return vectors.mapInPandas(spread, "id long, space string, embedding array<float>, copies long, cell long, home boolean")
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    return vectors.mapInPandas(spread, f"id long, space string, embedding {kind}, copies long, cell long, home boolean")
 
 
 def _links(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
@@ -101,8 +102,10 @@ def near_duplicate_vectors(
     Up to ``max_pivots`` pivots per label reach the driver; cells beyond ``block_rows`` are
     split in blocks, each pair of which is a task's work, so a cell may be of any size.
     """
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"), F.col(vector_col).cast("array<float>").alias("embedding"))
-    fit = "label is not null and embedding is not null and exists(embedding, x -> x <> 0) and forall(embedding, x -> x is not null and abs(x) < float('inf'))"
+    single_precision = vectors.select(vector_col).schema[0].dataType.simpleString() == "array<float>"
+    embedding = F.col(vector_col).cast("array<float>" if single_precision else "array<double>")
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"), embedding.alias("embedding"))
+    fit = "label is not null and embedding is not null and exists(embedding, x -> x <> 0) and forall(embedding, x -> x is not null and abs(x) < double('inf'))"
     space = F.concat_ws("/", F.size("embedding").cast("string"), "label")
     usable = staged(rows.where(f"coalesce({fit}, false)").select("id", space.alias("space"), "embedding", F.xxhash64("embedding").alias("key")), "vectors")
     distinct = staged(usable.groupBy("space", "key", "embedding").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "vectors-distinct")
