@@ -24,6 +24,12 @@ def open_input(path: str):
     return store.open_input_stream(name, compression=None)
 
 
+def open_random(path: str):
+    """The file at ``path``, of which any part can be read."""
+    store, name = _located(path)
+    return store.open_input_file(name)
+
+
 def translated(text: bytes, table: bytes, block: int = 1 << 22) -> Iterator[bytes]:
     """``text`` translated by ``table``, in parts of about ``block`` bytes that end after a blank."""
     start = 0

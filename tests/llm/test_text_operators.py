@@ -221,6 +221,13 @@ def test_vector_links_equal_brute_force(spark):
     assert rows(embeddings.near_duplicate_vectors(table, cell_rows=10, block_rows=7)) == want
 
 
+def test_double_vectors_are_compared_in_double_precision(spark):
+    cosines = 0.98 + 1e-11 * np.array([-3.0, -2.0, -1.0, 1.0, 2.0, 3.0])
+    data = [(i, [float(c), float(np.sqrt(1 - c * c))], i) for i, c in enumerate(cosines)] + [(10 + i, [1.0, 0.0], i) for i in range(6)]
+    table = spark.createDataFrame(data, "vec_id long, embedding array<double>, label int")
+    assert [r.n_links for r in embeddings.near_duplicate_vectors(table).orderBy("vec_id").collect()] == 2 * [0, 0, 0, 1, 1, 1]
+
+
 # --- archives and token files ---
 
 
@@ -243,6 +250,21 @@ def test_wavelet_matrix_answers_like_a_list(ids):
         assert matrix.rank(token) == len(places) and [matrix.select(token, n) for n in range(len(places))] == places
 
 
+def test_lookups_in_a_shard_file_read_few_of_its_blocks(tmp_path):
+    ids = np.random.default_rng(5).integers(0, 900, 300_000).astype("<u4") ** 2 // 900
+    ids[200_000:] = 7
+    path = str(tmp_path / "shard")
+    wavelet.write_shard(path, [4, None], [299_999, 1], ids)
+    names, lengths, matrix = wavelet.read_shard(path)
+    assert (names, lengths) == ([4, None], [299_999, 1])
+    assert [matrix.access(i) for i in (0, 65_535, 65_536, 299_999)] == ids[[0, 65_535, 65_536, 299_999]].tolist()
+    for token in (7, int(ids[0])):
+        places = np.flatnonzero(ids == token)
+        assert matrix.rank(token, 150_000) == (places < 150_000).sum() and matrix.rank(token) == len(places)
+        assert [matrix.select(token, n) for n in (0, len(places) - 1)] == places[[0, -1]].tolist()
+    assert (wavelet.read_shard(path, whole=True)[2].tokens() == ids).all()
+
+
 def test_token_shards_hold_all_documents_in_order(spark):
     texts = [prose(1), None, "", prose(2, 500), "a  b "]
     shards = wavelet.write_token_shards(documents(spark, texts), VOCABULARY, shard_tokens=300)
