@@ -186,3 +186,17 @@ SELECT user_id, team_id, score, ts_ms, CAST(min(batch_no) AS INTEGER) AS batch_n
 WHERE team_id IS NOT NULL AND score IS NOT NULL AND ts_ms IS NOT NULL
 GROUP BY user_id, team_id, score, ts_ms
 """
+
+PLAYER_TEAM_STAYS_SQL = """
+WITH moments AS (
+    SELECT user_id, ts_ms, min(team_id) AS team_id FROM score_feed
+    WHERE team_id IS NOT NULL AND score IS NOT NULL AND ts_ms <> 0
+    GROUP BY user_id, ts_ms
+),
+starts AS (
+    SELECT * FROM moments
+    QUALIFY lag(team_id) OVER (PARTITION BY user_id ORDER BY ts_ms) IS DISTINCT FROM team_id
+)
+SELECT user_id, team_id, ts_ms AS from_ms, lead(ts_ms) OVER (PARTITION BY user_id ORDER BY ts_ms) AS to_ms
+FROM starts
+"""
