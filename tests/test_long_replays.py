@@ -32,3 +32,10 @@ def test_events_once(spark, feed, tmp_path):
     found = rows(streams.deduplicate_score_feed(spark, *feed).select("batch_no", "score"))
     assert found == [(0, 5), (1, 7), (2, 0), (3, 0), (3, 3), (4, 0), (4, 2), (5, 100)]
     assert micro_batches(tmp_path / "run") == 2
+
+
+def test_files_are_merged_several_at_a_time(spark, tmp_path):
+    folder = log(spark, tmp_path / "in", FILES)
+    want = [(1, 7 + 2 - 4, 16, 700), (2, 4, -2, 50), (3, 1, 2, 1)]
+    assert rows(upserts.user_totals_upsert(spark, folder, f"{tmp_path}/run")) == want
+    assert micro_batches(tmp_path / "run") == 2
