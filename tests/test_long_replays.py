@@ -39,3 +39,11 @@ def test_files_are_merged_several_at_a_time(spark, tmp_path):
     want = [(1, 7 + 2 - 4, 16, 700), (2, 4, -2, 50), (3, 1, 2, 1)]
     assert rows(upserts.user_totals_upsert(spark, folder, f"{tmp_path}/run")) == want
     assert micro_batches(tmp_path / "run") == 2
+
+
+def test_event_time_of_each_arrival_batch(spark, feed, tmp_path):
+    reached = [10, 30, 60, 179, 180, 180]
+    counts = [(1, 0), (1, 0), (1, 0), (2, 1), (2, 1), (1, 1)]
+    want = [(b, n, n, BASE + m * MIN, behind) for b, (m, (n, behind)) in enumerate(zip(reached, counts))]
+    assert rows(streams.watermark_progress(spark, *feed)) == want
+    assert micro_batches(tmp_path / "run") == 2
