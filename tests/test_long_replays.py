@@ -47,3 +47,10 @@ def test_event_time_of_each_arrival_batch(spark, feed, tmp_path):
     want = [(b, n, n, BASE + m * MIN, behind) for b, (m, (n, behind)) in enumerate(zip(reached, counts))]
     assert rows(streams.watermark_progress(spark, *feed)) == want
     assert micro_batches(tmp_path / "run") == 2
+
+
+def test_totals_after_each_arrival_batch(spark, feed, tmp_path):
+    assert rows(streams.running_totals(spark, *feed)) == [(1010, 117), (1099, 0)]
+    updates = spark.read.parquet(f"{feed[1]}/updates").where("user_id = 1010").select("batch_no", "score")
+    assert rows(updates) == [(0, 5), (1, 12), (3, 15), (4, 17), (5, 117)]
+    assert micro_batches(tmp_path / "run") == 2
