@@ -54,3 +54,7 @@ def test_totals_after_each_arrival_batch(spark, feed, tmp_path):
     updates = spark.read.parquet(f"{feed[1]}/updates").where("user_id = 1010").select("batch_no", "score")
     assert rows(updates) == [(0, 5), (1, 12), (3, 15), (4, 17), (5, 117)]
     assert micro_batches(tmp_path / "run") == 2
+
+
+def test_rows_dropped_for_lateness(spark, feed):
+    assert rows(streams.late_drop_report(spark, feed[0])) == [(10, BASE, BASE + HOUR, 1, 100)]
