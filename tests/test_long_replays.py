@@ -58,3 +58,8 @@ def test_totals_after_each_arrival_batch(spark, feed, tmp_path):
 
 def test_rows_dropped_for_lateness(spark, feed):
     assert rows(streams.late_drop_report(spark, feed[0])) == [(10, BASE, BASE + HOUR, 1, 100)]
+
+
+def test_valid_rows_are_stored(spark, feed, tmp_path):
+    assert streams.ingest_score_feed(spark, *feed).count() == 8
+    assert micro_batches(tmp_path / "run") == 2
