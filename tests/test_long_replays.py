@@ -63,3 +63,8 @@ def test_rows_dropped_for_lateness(spark, feed):
 def test_valid_rows_are_stored(spark, feed, tmp_path):
     assert streams.ingest_score_feed(spark, *feed).count() == 8
     assert micro_batches(tmp_path / "run") == 2
+
+
+def test_final_windows(spark, feed):
+    want = [(10, BASE, BASE + HOUR, 12), (99, BASE + HOUR, BASE + 2 * HOUR, 0), (99, BASE + 2 * HOUR, BASE + 3 * HOUR, 0)]
+    assert rows(streams.final_window_totals(spark, *feed)) == want
