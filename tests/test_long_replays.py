@@ -68,3 +68,7 @@ def test_valid_rows_are_stored(spark, feed, tmp_path):
 def test_final_windows(spark, feed):
     want = [(10, BASE, BASE + HOUR, 12), (99, BASE + HOUR, BASE + 2 * HOUR, 0), (99, BASE + 2 * HOUR, BASE + 3 * HOUR, 0)]
     assert rows(streams.final_window_totals(spark, *feed)) == want
+
+
+def test_panes_of_each_arrival_batch(spark):
+    assert team10(streams.replayed_window_panes(arrivals(spark), "t_panes_together")) == ACCUMULATING
