@@ -105,3 +105,11 @@ def test_text_logs_are_written_and_read_once(spark, tmp_path):
     assert rows(line_streams.stream_text_logs(spark, folder, run, files_per_batch=1)) == want
     written = next((tmp_path / "run" / "logs").glob("file_name=logs%2Fb.log/*.txt"))
     assert written.read_bytes() == "".join(f"{v}\n" for v in FILES["logs/b.log"][1]).encode()
+
+
+def test_ingest_writes_one_folder_per_date_for_any_number_of_files(spark, tmp_path):
+    made = [(k, f"x/{k}.log", 1, "1 1 1 5") for k in range(40)] + [(40 + k, f"x/{k}.log", 2, "bad") for k in range(40)]
+    events, quarantine = batch.run_ingest_score_lines(spark.createDataFrame(made, LINE), str(tmp_path))
+    assert (events.count(), quarantine.count()) == (40, 40)
+    assert [p.name for p in (tmp_path / "events").glob("**/*=*")] == ["event_date=1970-01-01"]
+    assert len(list((tmp_path / "quarantine").glob("**/*=*"))) <= batch.QUARANTINE_GROUPS
