@@ -1,11 +1,12 @@
 """Replayed streams: staging in shards, resuming after a stop, and session settings."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorestream.operators import totals
 from scorestream.plans import streams, upserts
 from scorestream.plans.batch import run_ingest_score_lines
-from scorestream.sources.replay import replay_stream, stage_arrivals, staged_rows
+from scorestream.sources.replay import ROWS_PER_TASK, replay_stream, stage_arrivals, staged_rows, state_partitions
 from scorestream.streaming import runner
 from tests.conftest import rows
 from tests.test_panes import arrivals
@@ -73,3 +74,9 @@ def test_event_dates_are_utc_in_any_session_time_zone(spark, tmp_path):
         assert [str(r.event_date) for r in events.collect()] == ["2024-06-03"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_small_micro_batches_are_dealt_over_all_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    staged = stage_arrivals(spark.range(2 * ROWS_PER_TASK).withColumn("batch_no", F.lit(0)), "batch_no", f"{tmp_path}/arrivals")
+    assert staged.shards == state_partitions(spark, staged) == min(cores, 2)
