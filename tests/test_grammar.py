@@ -26,6 +26,8 @@ CASES = [
     ("1 2 3 4\u0085", False),
     ("9223372036854775807 2 3 9223372036854775807", True),
     ("9223372036854775808 2 3 4", False),
+    ("0000000000000000000001 2 -2147483648 4", True),
+    ("1 2147483648 3 4", False),
     (None, False),
 ]
 
