@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorestream.functions.grammar import valid_feed_row
 from scorestream.plans.streams import HOUR_MS, SCORE_FEED
 from scorestream.session import scratch_dir
-from scorestream.sources.replay import replay_stream, stage_arrivals
+from scorestream.sources.replay import replay_stream, stage_arrivals, state_partitions
 from scorestream.sources.tables import read_table
 from scorestream.sources.versions import VersionedTable
 from scorestream.streaming import runner
@@ -44,8 +44,8 @@ def team_stays(moments: DataFrame) -> DataFrame:
 def player_team_history(spark: SparkSession, folder: str, run: str | None = None, batches_at_once: int = 24) -> DataFrame:
     """``(user_id, team_id, from_ms, to_ms)``: the stored stays after the whole feed.
 
-    The feed arrives ``batches_at_once`` batches at a time.  Each micro-batch adds its moments
-    to those stored, and works out anew the stays of the players it names, since a late
+    The feed arrives ``batches_at_once`` batches at a time.  Each micro-batch stores its own moments
+    beside those of earlier ones, and works out anew the stays of the players it names, since a late
     event may split, move or join them; all others keep theirs.  Rows with a missing field or
     an unset clock (time 0) are skipped.  Called again with the ``run`` of a stopped job, it
     goes on where that ended.
@@ -57,13 +57,16 @@ def player_team_history(spark: SparkSession, folder: str, run: str | None = None
     history = VersionedTable(spark, f"{run}/history", STAYS, STAYS)
 
     def revise(events: DataFrame, batch_id: int) -> None:
-        new = events.select("user_id", "ts_ms", "team_id")
-        moments.replace(team_moments(moments.read(moments.version(before=batch_id)).union(new)), batch_id)
-        players = new.select("user_id").distinct()
-        revised = team_stays(moments.read(batch_id).join(players, "user_id", "left_semi"))
-        others = history.read(history.version(before=batch_id)).join(players, "user_id", "left_anti")
-        history.replace(others.select(revised.columns).union(revised), batch_id)
+        moments.add(team_moments(events), batch_id)
+        players = moments.added(batch_id, batch_id).select("user_id").distinct()
+        known = team_moments(moments.added(0, batch_id).join(players, "user_id", "left_semi")).persist()
+        try:
+            revised = team_stays(known)
+            others = history.read(history.version(before=batch_id)).join(players, "user_id", "left_anti")
+            history.replace(others.select(revised.columns).union(revised), batch_id)
+        finally:
+            known.unpersist()
 
     events = replay_stream(spark, staged).where(valid_feed_row() & (F.col("ts_ms") != 0))
-    runner.drain(events, f"{run}/checkpoint", "append", revise)
+    runner.drain(events, f"{run}/checkpoint", "append", revise, partitions=state_partitions(spark, staged))
     return history.read(history.version())

@@ -33,6 +33,11 @@ class VersionedTable:
     def add(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.folder}/changes/batch_id={batch_id}")
 
+    def added(self, first: int, last: int) -> DataFrame:
+        """What micro-batches ``first`` to ``last`` added, with their ``batch_id``."""
+        folders = [f"{self.folder}/changes/batch_id={b}" for b in range(first, last + 1)]
+        return self.spark.read.schema(f"{self.changes}, batch_id long").option("basePath", f"{self.folder}/changes").parquet(*folders)
+
     def replace(self, table: DataFrame, batch_id: int) -> None:
         """Writes the whole table as it is after ``batch_id``."""
         table.write.mode("overwrite").parquet(f"{self.folder}/table/v={batch_id}")
@@ -41,6 +46,4 @@ class VersionedTable:
         """Writes the version after ``batch_id``: ``merge(table, changes since, last version or -1, batch_id)``."""
         version = self.version(before=batch_id)
         last = -1 if version is None else version
-        folders = [f"{self.folder}/changes/batch_id={b}" for b in range(last + 1, batch_id + 1)]
-        changes = self.spark.read.schema(f"{self.changes}, batch_id long").option("basePath", f"{self.folder}/changes").parquet(*folders)
-        self.replace(merge(self.read(version), changes, last, batch_id), batch_id)
+        self.replace(merge(self.read(version), self.added(last + 1, batch_id), last, batch_id), batch_id)

@@ -5,7 +5,7 @@ import pytest
 from scorestream.plans import team_history
 from scorestream.plans.streams_sql import PLAYER_TEAM_STAYS_SQL
 from scorestream.streaming import runner
-from tests.conftest import duck_views
+from tests.conftest import duck_views, rows
 from tests.test_upserts import stop_after_first
 
 HOUR = 3_600_000
@@ -32,6 +32,9 @@ def test_late_events_split_move_and_join_stays_also_after_a_stop(spark, tmp_path
     assert stays(first) == [(1, 10, None, 5), (2, 20, 30, 7), (2, 30, 5 * HOUR, 8), (2, 5 * HOUR, None, 7), (3, 9, None, 1), (4, 8, None, 3)]
     revised = [(1, 10, HOUR, 5), (1, HOUR, 3 * HOUR, 6), (1, 3 * HOUR, None, 5), (2, 20, None, 7), (3, 4, None, 1), (4, 8, None, 3)]
     assert [history(), history()] == [revised, revised]
+    # Each micro-batch has stored its own moments only.
+    stored = spark.read.parquet(f"{tmp_path}/run/moments/changes").groupBy("batch_id").count()
+    assert rows(stored) == [(0, 7), (1, 3)]
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
