@@ -113,3 +113,15 @@ def test_ingest_writes_one_folder_per_date_for_any_number_of_files(spark, tmp_pa
     assert (events.count(), quarantine.count()) == (40, 40)
     assert [p.name for p in (tmp_path / "events").glob("**/*=*")] == ["event_date=1970-01-01"]
     assert len(list((tmp_path / "quarantine").glob("**/*=*"))) <= batch.QUARANTINE_GROUPS
+
+
+def test_text_log_folders_are_listed_in_few_tasks(spark, tmp_path, monkeypatch):
+    drain, tasks = streams.runner.drain, []
+
+    def noted(*args, **options):
+        tasks.append(int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")))
+        drain(*args, **options)
+
+    monkeypatch.setattr(streams.runner, "drain", noted)
+    line_streams.stream_text_logs(spark, log(spark, tmp_path / "in", FILES), str(tmp_path / "run"))
+    assert tasks == [4 * spark.sparkContext.defaultParallelism]
