@@ -7,7 +7,8 @@ from scorestream.operators import totals
 from scorestream.plans import streams, upserts
 from scorestream.plans.batch import run_ingest_score_lines
 from scorestream.sources.replay import ROWS_PER_TASK, replay_stream, stage_arrivals, staged_rows, state_partitions
-from scorestream.streaming import runner
+from scorestream.sources.tables import number_table
+from scorestream.streaming import runner, windows
 from tests.conftest import rows
 from tests.test_panes import arrivals
 
@@ -80,3 +81,11 @@ def test_small_micro_batches_are_dealt_over_all_cores(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     staged = stage_arrivals(spark.range(2 * ROWS_PER_TASK).withColumn("batch_no", F.lit(0)), "batch_no", f"{tmp_path}/arrivals")
     assert staged.shards == state_partitions(spark, staged) == min(cores, 2)
+
+
+def test_event_time_marks_are_part_of_the_plan(spark):
+    events = spark.range(3).selectExpr("id as batch_no", "id * 1000 as ts_ms")
+    in_time = windows.admitted(events, [(0, None), (1, 0), (2, 5000)], "batch_no", 1000)
+    assert "ExistingRDD" not in in_time._jdf.queryExecution().executedPlan().toString()
+    assert rows(in_time) == [(0, 0), (1, 1000)]
+    assert rows(number_table(spark, [], "batch_no int, m_ms long")) == []
