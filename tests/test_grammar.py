@@ -46,6 +46,13 @@ def test_fields_parse_by_value(spark):
     assert (r.user_id, r.team_id, r.score, r.ts_ms) == (7, -3, 5, 10)
 
 
+@pytest.mark.parametrize("line", ["7 -3 5 10", "7\t-3 5 10", "7 -3\x0B5\f10 ", "7 -3 5\r10", "7 -3 5 10\n", "7\t-3\t5\t10"])
+def test_fields_part_at_any_whitespace(spark, line):
+    fields = parsed_fields(F.col("value"))
+    found = spark.createDataFrame([(line,)], "value string").select(*fields.values())
+    assert tuple(found.first()) == (7, -3, 5, 10)
+
+
 def test_render_plain_decimal(spark):
     df = spark.createDataFrame([(1, 10, -14, 1000)], "user_id long, team_id int, score long, ts_ms long")
     assert df.select(render_event().alias("v")).first().v == "User: 1 Team: 10 Score: -14 Timestamp: 1000"
