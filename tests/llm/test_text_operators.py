@@ -6,9 +6,11 @@ import zlib
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from scorestream.llm import boilerplate, decontamination, embeddings, near_duplicates, packing, sharding, tokens, warc, wavelet
 from scorestream.llm.tokens import text_encoder
@@ -188,6 +190,24 @@ def test_encoding_by_word_equals_encoding_whole(texts):
         assert [ids.tolist() for ids in text_encoder(VOCABULARY).encode(texts)] == [plain_ids(t) for t in texts]
 
 
+def test_only_first_words_need_splitting():
+    encoder, texts = text_encoder(VOCABULARY), [prose(seed, 40) for seed in range(1000)]
+    (part,) = tokens.slices(iter([pa.RecordBatch.from_pydict({"text": texts})]))
+    with patch.object(encoder, "_encoded", wraps=encoder._encoded) as encoded:
+        encoder.encode(part["text"].to_pylist())
+    split = [text for call in encoded.call_args_list if call.args[1] is encoder.tokenizer for text in call.args[0]]
+    assert split == [text.split()[0] for text in texts]
+
+
+def test_words_are_split_where_a_token_reaches_over_the_place(tmp_path):
+    alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
+    made_up = Tokenizer(models.BPE({token: n for n, token in enumerate([*alphabet, "a."])}, [("a", ".")]))
+    made_up.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    made_up.save(str(tmp_path / "vocabulary.json"))
+    (ids,) = tokens.TextEncoder(str(tmp_path / "vocabulary.json")).encode(["b a. a."])
+    assert ids.tolist() == made_up.encode("b a. a.").ids
+
+
 # --- sharding ---
 
 
